@@ -113,9 +113,11 @@ def categorical_forest_pipeline(train: DataFrame, cats, label: str, unknown_leve
     return PipelineModel([as_text, indexer, assembler, model])
 
 
-def fit_pos_forest(spark: SparkSession, source_dir: str, unknown_level: bool = False) -> ModelRun:
+def fit_pos_forest(spark: SparkSession, source_dir: str, unknown_level: bool = False,
+                   rows: DataFrame | None = None) -> ModelRun:
     seed, share = FOREST_SPLIT
-    usable, n_ok, n_bad = split_usable(enriched_sales(spark, source_dir),
+    rows = rows if rows is not None else enriched_sales(spark, source_dir)
+    usable, n_ok, n_bad = split_usable(rows,
                                        list(POS_CATEGORICALS) + [POS_LABEL], POS_KEY, seed, share)
     train = usable.where(F.col("split") == "train")
     if unknown_level:
@@ -161,20 +163,23 @@ def fit_linear(name, rows, cats, nums, label, key, split=LINEAR_SPLIT) -> ModelR
                     {"linear": model, "layout": layout})
 
 
-def fit_inventory_forest(spark, source_dir) -> ModelRun:
-    return fit_onehot_forest("inventory_forest", enriched_supply(spark, source_dir), SUPPLY_CATEGORICALS,
-                             SUPPLY_NUMERICS, SUPPLY_LABEL, SUPPLY_KEY)
+def fit_inventory_forest(spark, source_dir, rows: DataFrame | None = None) -> ModelRun:
+    rows = rows if rows is not None else enriched_supply(spark, source_dir)
+    return fit_onehot_forest("inventory_forest", rows, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS,
+                             SUPPLY_LABEL, SUPPLY_KEY)
 
 
-def fit_inventory_linear(spark, source_dir) -> ModelRun:
-    return fit_linear("inventory_linear", enriched_supply(spark, source_dir), SUPPLY_CATEGORICALS,
-                      SUPPLY_NUMERICS, SUPPLY_LABEL, SUPPLY_KEY)
+def fit_inventory_linear(spark, source_dir, rows: DataFrame | None = None) -> ModelRun:
+    rows = rows if rows is not None else enriched_supply(spark, source_dir)
+    return fit_linear("inventory_linear", rows, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS, SUPPLY_LABEL,
+                      SUPPLY_KEY)
 
 
-def fit_pos_linear(spark, source_dir, label_as_feature: bool = True) -> ModelRun:
+def fit_pos_linear(spark, source_dir, label_as_feature: bool = True, rows: DataFrame | None = None) -> ModelRun:
     nums = [POS_LABEL] if label_as_feature else []
     name = "pos_linear" if label_as_feature else "pos_linear_no_label"
-    return fit_linear(name, enriched_sales(spark, source_dir), POS_CATEGORICALS, nums, POS_LABEL, POS_KEY)
+    rows = rows if rows is not None else enriched_sales(spark, source_dir)
+    return fit_linear(name, rows, POS_CATEGORICALS, nums, POS_LABEL, POS_KEY)
 
 
 # Reports drawn from a fitted model. Their size is the number of slots, which
