@@ -17,32 +17,32 @@ MONTH_LABELS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sept",
 DAYPARTS = ((6, 10, "Morning"), (11, 13, "Mid Day"), (14, 18, "Afternoon"), (19, 22, "Evening"))
 NIGHT = "Night"
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 FULL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?$"
-BARE_SECONDS = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-BARE_MINUTES = r"^[0-9]{2}:[0-9]{2}$"
 
 
 def sale_date(date_text: Column) -> Column:
     """The date of strict ``yyyy-MM-dd`` text; anything else (other layouts,
-    impossible days, padding) is null."""
-    return F.when(date_text.rlike(ISO_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
+    impossible days, padding) is null. Ten characters parsed with fixed-width
+    fields admit only a four-digit year, two-digit month and two-digit day."""
+    return F.when(F.length(date_text) == 10, F.try_to_date(date_text, "yyyy-MM-dd"))
 
 
-def clock_text(time_text: Column) -> Column:
-    """The clock of a time value as ``HH:mm:ss``.
+def clock_time(time_text: Column) -> Column:
+    """The clock of a time value as a timestamp on 1970-01-01.
 
     Accepts ``yyyy-MM-dd HH:mm:ss`` with an optional fraction (dropped), or a
     bare ``HH:mm:ss`` or ``HH:mm`` (seconds 00). The date part is never used.
-    Out-of-range fields and any other text give null.
+    One regular-expression pass strips the date and fraction; a strict
+    fixed-width parse then checks every field's digits and range.
     """
-    raw = (F.when(time_text.rlike(FULL_TIME), F.regexp_extract(time_text, FULL_TIME, 1))
-           .when(time_text.rlike(BARE_SECONDS), time_text)
-           .when(time_text.rlike(BARE_MINUTES), F.concat(time_text, F.lit(":00"))))
-    hh = F.substring(raw, 1, 2).cast("int")
-    mm = F.substring(raw, 4, 2).cast("int")
-    ss = F.substring(raw, 7, 2).cast("int")
-    return F.when((hh < 24) & (mm < 60) & (ss < 60), raw)
+    clock = F.regexp_replace(time_text, FULL_TIME, "$1")
+    clock = F.when(F.length(clock) == 5, F.concat(clock, F.lit(":00"))).otherwise(clock)
+    return F.try_to_timestamp(clock, F.lit("HH:mm:ss"))
+
+
+def clock_text(time_text: Column) -> Column:
+    """The clock as ``HH:mm:ss`` text, or null when the value is not a time."""
+    return F.date_format(clock_time(time_text), "HH:mm:ss")
 
 
 def clock_hour(clock: Column) -> Column:
@@ -67,10 +67,20 @@ def daypart_label(hour: Column, night: str = NIGHT) -> Column:
     return expr.when(hour.isNotNull(), night)
 
 
+CALENDAR_COLUMNS = ("dateInFormat", "Day", "Year", "Month", "Qtr", "Mon", "T", "H", "HourOfDay",
+                    "DayOfWeek")
+
+
 def calendar_columns(date_col: str = "Date", time_col: str = "Time") -> dict[str, Column]:
-    """The ten calendar columns, in publication order, from raw date and time text."""
+    """The ten calendar columns, in publication order, from raw date and time
+    text, as self-contained expressions (for filters and single selects).
+    Prefer :func:`add_calendar` for whole tables: it parses each value once."""
     d = sale_date(F.col(date_col))
     clock = clock_text(F.col(time_col))
+    return _derived(d, clock)
+
+
+def _derived(d: Column, clock: Column) -> dict[str, Column]:
     hour = clock_hour(clock)
     return {
         "dateInFormat": F.date_format(d, "yyyy-MM-dd"),
@@ -88,8 +98,20 @@ def calendar_columns(date_col: str = "Date", time_col: str = "Time") -> dict[str
 
 def add_calendar(df, date_col: str = "Date", time_col: str = "Time"):
     """Keep every column and append dateInFormat, Day, Year, Month, Qtr, Mon,
-    T, H, HourOfDay and DayOfWeek."""
-    return df.withColumns(calendar_columns(date_col, time_col))
+    T, H, HourOfDay and DayOfWeek.
+
+    The date and the clock are parsed once into helper columns and the ten
+    fields derive from those. The labels reference the parsed values many
+    times inside CASE branches, where generated code cannot share repeated
+    subexpressions, so inlining the parsing would repeat the regular
+    expressions for every reference.
+    """
+    parsed = df.withColumns({"__d": sale_date(F.col(date_col)), "__ts": clock_time(F.col(time_col))})
+    hour = parsed.withColumns({"__clock": F.date_format("__ts", "HH:mm:ss"), "__h": F.hour("__ts")})
+    fields = _derived(F.col("__d"), F.col("__clock"))
+    fields["H"] = F.col("__h")
+    fields["HourOfDay"] = daypart_label(F.col("__h"))
+    return hour.withColumns(fields).drop("__d", "__ts", "__clock", "__h")
 
 
 def event_time(date_text: Column, clock: Column) -> Column:
