@@ -18,6 +18,7 @@ DAYPARTS = ((6, 10, "Morning"), (11, 13, "Mid Day"), (14, 18, "Afternoon"), (19,
 NIGHT = "Night"
 
 FULL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?$"
+BARE_MINUTES = r"^([0-9]{2}:[0-9]{2})$"
 
 
 def sale_date(date_text: Column) -> Column:
@@ -35,8 +36,7 @@ def clock_time(time_text: Column) -> Column:
     One regular-expression pass strips the date and fraction; a strict
     fixed-width parse then checks every field's digits and range.
     """
-    clock = F.regexp_replace(time_text, FULL_TIME, "$1")
-    clock = F.when(F.length(clock) == 5, F.concat(clock, F.lit(":00"))).otherwise(clock)
+    clock = F.regexp_replace(F.regexp_replace(time_text, FULL_TIME, "$1"), BARE_MINUTES, "$1:00")
     return F.try_to_timestamp(clock, F.lit("HH:mm:ss"))
 
 
@@ -49,22 +49,33 @@ def clock_hour(clock: Column) -> Column:
     return F.substring(clock, 1, 2).cast("int")
 
 
+# Each label is a lookup into an array built from the rules above, so the
+# label expression references its month or hour once. Filters on a label are
+# pushed below deduplication with the parsing inlined; a single reference
+# keeps that to one parse per row.
+
+def _lookup(labels, index: Column) -> Column:
+    """``labels[index]`` (0-based), null when the index is null or out of range."""
+    return F.get(F.array(*[F.lit(v) for v in labels]), index)
+
+
+def daypart_of_hour(hour: int, night: str = NIGHT) -> str:
+    return next((label for lo, hi, label in DAYPARTS if lo <= hour <= hi), night)
+
+
 def month_label(month: Column) -> Column:
     """1-12 to 'Jan' ... 'Dec' (with 'Sept'); anything else is null."""
-    labels = F.array(*[F.lit(m) for m in MONTH_LABELS])
-    return F.when(month.between(1, 12), F.element_at(labels, month.cast("int")))
+    return _lookup(MONTH_LABELS, month - 1)
 
 
 def quarter_label(month: Column) -> Column:
-    return F.when(month.between(1, 12), F.concat(F.lit("Q"), F.ceil(month / 3).cast("int")))
+    """1-12 to 'Q1' ... 'Q4'; anything else is null."""
+    return _lookup([f"Q{m // 3 + 1}" for m in range(12)], month - 1)
 
 
 def daypart_label(hour: Column, night: str = NIGHT) -> Column:
-    expr = None
-    for lo, hi, label in DAYPARTS:
-        expr = (F.when(hour.between(lo, hi), label) if expr is None
-                else expr.when(hour.between(lo, hi), label))
-    return expr.when(hour.isNotNull(), night)
+    """Hour 0-23 to its part of the day; anything else is null."""
+    return _lookup([daypart_of_hour(h, night) for h in range(24)], hour)
 
 
 CALENDAR_COLUMNS = ("dateInFormat", "Day", "Year", "Month", "Qtr", "Mon", "T", "H", "HourOfDay",
