@@ -109,3 +109,18 @@ def test_run_all_publishes_eight_rows_and_reruns(spark, sf001):
     assert len(first) == 8
     again = sorted(tuple(r) for r in run_all(spark, sf001).select("model", "split", "n").collect())
     assert first == again
+
+
+def test_one_hot_arrays_have_one_slot_per_level_but_the_last(spark, sf001):
+    out = features.one_hot_encode(spark, sf001).collect()
+    levels = {r["Category"] for r in out}
+    sizes = {len(r["Category_vec"]) for r in out}
+    assert sizes == {len(levels) - 1}
+    zero = {r["Category"] for r in out if sum(r["Category_vec"]) == 0}
+    assert all(sum(r["Category_vec"]) in (0.0, 1.0) for r in out) and len(zero) == 1
+
+
+def test_index_example_ties_sort_as_text(spark):
+    df = spark.createDataFrame([(10,), (2,), (7,), (7,)], "c int")
+    got = {r["level"]: r["idx"] for r in level_counts(df, ["c"]).collect()}
+    assert got == {"7": 0, "10": 1, "2": 2}

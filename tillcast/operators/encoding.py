@@ -60,13 +60,16 @@ def slot_layout(vocab: DataFrame, cols: Sequence[str], numerics: Sequence[str] =
               .select((F.col("offset") + F.col("idx")).cast("int").alias("idx"),
                       F.concat(F.col("column_name"), F.lit("_vec_"), F.col("level")).alias("name"),
                       "column_name", "level"))
-    total = offsets.agg(F.coalesce(F.sum(F.greatest(F.col("levels") - 1, F.lit(0))), F.lit(0)).alias("t"))
     if not numerics:
         return onehot
-    nums = spark.createDataFrame([(n, i) for i, n in enumerate(numerics)], "name string, k int")
-    numeric_slots = (nums.join(F.broadcast(total), how="left")
-                     .select((F.col("t") + F.col("k")).cast("int").alias("idx"), "name",
-                             F.col("name").alias("column_name"), F.lit(None).cast("string").alias("level")))
+    # Numeric slots follow the last block: its offset plus its slot count.
+    last = offsets.where(F.col("pos") == len(cols) - 1)
+    numeric = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(k).alias("k"))
+                                  for k, n in enumerate(numerics)])).alias("x")
+    numeric_slots = last.select("offset", "levels", numeric).select(
+        (F.col("offset") + F.greatest(F.col("levels") - 1, F.lit(0)) + F.col("x.k")).cast("int").alias("idx"),
+        F.col("x.name").alias("name"), F.col("x.name").alias("column_name"),
+        F.lit(None).cast("string").alias("level"))
     return onehot.unionByName(numeric_slots)
 
 

@@ -5,7 +5,7 @@ check the fitted ones (per-category means, a small least-squares design)."""
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.splits import split_label
@@ -49,9 +49,10 @@ def index_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category as an array of indicator slots, one per level but the last."""
     rows = require(enriched_supply(spark, source_dir), ["Category"])
-    vocab = level_counts(rows, ["Category"]).select(F.col("level").alias("Category"), "idx")
-    sized = vocab.agg(F.count(F.lit(1)).alias("levels"))
-    coded = rows.join(bounded(vocab), "Category").join(F.broadcast(sized), how="left")
+    vocab = (level_counts(rows, ["Category"])
+             .select(F.col("level").alias("Category"), "idx",
+                     F.count(F.lit(1)).over(Window.partitionBy("column_name")).alias("levels")))
+    coded = rows.join(bounded(vocab), "Category")
     vec = F.transform(F.array_repeat(F.lit(0.0), (F.col("levels") - 1).cast("int")),
                       lambda _, i: F.when(i == F.col("idx"), F.lit(1.0)).otherwise(F.lit(0.0)))
     return coded.select("SKU", "StoreID", "SupplierID", "LocationID", "ProductName", "Category",

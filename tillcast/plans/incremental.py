@@ -44,20 +44,27 @@ def pending_slices(lines: DataFrame, state_dir: str) -> list:
 
 
 def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
-    """Process the given landing days and merge them into the rollup."""
+    """Process the given landing days and merge them into the rollup.
+
+    The keys a run counts are stored under that run (few partitions, the
+    landing day kept as a column); a repeated run with the same days replaces
+    its own keys. Earlier keys count only for days the ledger holds, so keys
+    of a run that stopped before its ledger entry never hide new ones.
+    """
     spark = lines.sparkSession
     checkpoint_dir(spark)
+    run_id = f"{min(slices)}_{max(slices)}_{len(slices)}"
     batch = require(lines.withColumn("slice", F.to_date("LoadedAt")).where(F.col("slice").isin(slices)),
                     POS.required)
     first = batch.groupBy(*POS.key).agg(F.min("slice").alias("slice"))
     ledger = _read_or_none(spark, f"{state_dir}/ledger")
     seen = _read_or_none(spark, f"{state_dir}/keys")
     if seen is not None and ledger is not None:
-        done = seen.join(ledger.select("slice"), "slice", "left_semi").select(*POS.key)
-        first = first.join(done, list(POS.key), "left_anti")
-    new_keys = first.checkpoint(eager=True)
-    (new_keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("slice").parquet(f"{state_dir}/keys"))
+        done = seen.join(F.broadcast(ledger.select("slice").distinct()), "slice", "left_semi")
+        first = first.join(done.select(*POS.key), list(POS.key), "left_anti")
+    run_path = f"{state_dir}/keys/run={run_id}"
+    first.write.mode("overwrite").parquet(run_path)
+    new_keys = spark.read.parquet(run_path)
     delta = (new_keys.withColumn("dateInFormat", F.date_format(sale_date(F.col("Date")), "yyyy-MM-dd"))
              .where(F.col("dateInFormat").isNotNull())
              .groupBy(*ROLLUP_KEY).agg(F.count(F.lit(1)).alias("lines"),

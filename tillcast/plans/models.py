@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -79,6 +80,21 @@ def _internal(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("__")]
 
 
+def fit_on(estimator, rows: DataFrame, features: str, label: str):
+    """Fit ``estimator`` on the training rows' feature vectors and labels.
+
+    Iterative fitters pass over their input many times, so the encoded
+    training matrix is persisted (memory, spilling to disk) for the fit and
+    released after it; a lost block is recomputed from the checkpointed
+    usable rows.
+    """
+    fit_rows = rows.where(F.col("split") == "train").select(features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(fit_rows)
+    finally:
+        fit_rows.unpersist()
+
+
 def fit_onehot_forest(name, rows, cats, nums, label, key, split=FOREST_SPLIT) -> ModelRun:
     seed, share = split
     usable, n_ok, n_bad = split_usable(rows, list(cats) + list(nums) + [label], key, seed, share)
@@ -87,7 +103,7 @@ def fit_onehot_forest(name, rows, cats, nums, label, key, split=FOREST_SPLIT) ->
     vectors = vector_pipeline(layout, train)
     data = vectors.transform(usable)
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, **FOREST_PARAMS)
-    model = forest.fit(data.where(F.col("split") == "train"))
+    model = fit_on(forest, data, "features", label)
     scored = model.transform(data)
     scored = scored.drop(*_internal(scored))
     return ModelRun(name, label, PipelineModel([vectors, model]), layout.names, scored, n_ok, n_bad,
@@ -109,7 +125,8 @@ def categorical_forest_pipeline(train: DataFrame, cats, label: str, unknown_leve
     assembler = VectorAssembler(inputCols=[f"__idx_{c}" for c in cats], outputCol="features")
     params = dict(FOREST_PARAMS, maxBins=max(FOREST_PARAMS["maxBins"], widest))
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, **params)
-    model = forest.fit(assembler.transform(indexer.transform(texts)))
+    model = fit_on(forest, assembler.transform(indexer.transform(texts)).withColumn("split", F.lit("train")),
+                   "features", label)
     return PipelineModel([as_text, indexer, assembler, model])
 
 
@@ -133,8 +150,8 @@ def fit_pos_forest(spark: SparkSession, source_dir: str, unknown_level: bool = F
         widest = max(len(lv) for lv in indexer.labelsArray)
         prep = PipelineModel([as_text, indexer, assembler])
         params = dict(FOREST_PARAMS, maxBins=max(FOREST_PARAMS["maxBins"], widest))
-        model = RandomForestRegressor(featuresCol="features", labelCol=POS_LABEL, **params).fit(
-            prep.transform(train))
+        model = fit_on(RandomForestRegressor(featuresCol="features", labelCol=POS_LABEL, **params),
+                       prep.transform(train), "features", POS_LABEL)
         pipeline = PipelineModel([as_text, indexer, assembler, model])
     scored = pipeline.transform(usable)
     scored = scored.drop(*_internal(scored))
@@ -156,7 +173,7 @@ def fit_linear(name, rows, cats, nums, label, key, split=LINEAR_SPLIT) -> ModelR
     scaled = scaler.transform(data)
     lr = LinearRegression(featuresCol="scaled_features", labelCol=label, regParam=0.0,
                           elasticNetParam=0.0, fitIntercept=True, maxIter=200)
-    model = lr.fit(scaled.where(F.col("split") == "train"))
+    model = fit_on(lr, scaled, "scaled_features", label)
     scored = model.transform(scaled)
     scored = scored.drop(*_internal(scored))
     return ModelRun(name, label, PipelineModel([vectors, scaler, model]), layout.names, scored, n_ok, n_bad,
