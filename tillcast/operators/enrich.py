@@ -14,21 +14,29 @@ from tillcast.functions.calendar import calendar_columns
 from tillcast.operators.joins import bounded, join_dimension
 
 
-def enrich_sales(calendar_pos: DataFrame, store: DataFrame, locations: DataFrame) -> DataFrame:
+def _join(fact: DataFrame, dim: DataFrame, key: str, sized: bool) -> DataFrame:
+    return fact.join(dim, key) if sized else join_dimension(fact, dim, key)
+
+
+def enrich_sales(calendar_pos: DataFrame, store: DataFrame, locations: DataFrame,
+                 dims_sized: bool = False) -> DataFrame:
     """Sales with the store's LocationID and Address, then its geography.
 
     Columns: LocationID, StoreID, the other sale and calendar columns,
-    Address, Location, Region, State, Zip, Country.
+    Address, Location, Region, State, Zip, Country. With ``dims_sized`` the
+    caller has already chosen each dimension's join strategy (see
+    ``tillcast.plans.prepare.dimension``); otherwise each is counted here.
     """
-    with_store = join_dimension(calendar_pos, store, "StoreID")
-    return join_dimension(with_store, locations, "LocationID")
+    with_store = _join(calendar_pos, store, "StoreID", dims_sized)
+    return _join(with_store, locations, "LocationID", dims_sized)
 
 
-def enrich_supply(supply: DataFrame, locations: DataFrame, product: DataFrame) -> DataFrame:
+def enrich_supply(supply: DataFrame, locations: DataFrame, product: DataFrame,
+                  dims_sized: bool = False) -> DataFrame:
     """Supply records with geography by their own LocationID, then the product
     name. The product's Category is not carried; the record keeps its own."""
-    with_place = join_dimension(supply, locations, "LocationID")
-    return join_dimension(with_place, product.drop("Category"), "SKU")
+    with_place = _join(supply, locations, "LocationID", dims_sized)
+    return _join(with_place, product.drop("Category"), "SKU", dims_sized)
 
 
 def store_places(store: DataFrame, locations: DataFrame) -> DataFrame:

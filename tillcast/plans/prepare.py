@@ -11,10 +11,12 @@ registered under their input names; reports append their own final SELECT.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import add_calendar
 from tillcast.operators.cleaning import clean
 from tillcast.operators.enrich import enrich_sales, enrich_supply
+from tillcast.operators.joins import fits_broadcast
 from tillcast.sources.tables import read_input
 from tillcast.specs import INPUTS
 
@@ -27,20 +29,30 @@ def cleaned(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return clean(raw(spark, source_dir, name), INPUTS[name])
 
 
+def dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A cleaned dimension, marked for broadcast when the raw table's row
+    count is within ``spark.tillcast.broadcastMaxRows``. Cleaning only
+    removes rows, so the raw count (read from Parquet footers, no data scan)
+    bounds the cleaned size; a larger dimension is joined by shuffle."""
+    source = raw(spark, source_dir, name)
+    dim = clean(source, INPUTS[name])
+    return F.broadcast(dim) if fits_broadcast(source) else dim
+
+
 def dated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned till lines with the ten calendar columns."""
     return add_calendar(cleaned(spark, source_dir, "pos"))
 
 
 def enriched_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enrich_sales(dated_sales(spark, source_dir), cleaned(spark, source_dir, "store"),
-                        cleaned(spark, source_dir, "locations"))
+    return enrich_sales(dated_sales(spark, source_dir), dimension(spark, source_dir, "store"),
+                        dimension(spark, source_dir, "locations"), dims_sized=True)
 
 
 def enriched_supply(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich_supply(cleaned(spark, source_dir, "supply_chain"),
-                         cleaned(spark, source_dir, "locations"),
-                         cleaned(spark, source_dir, "product"))
+                         dimension(spark, source_dir, "locations"),
+                         dimension(spark, source_dir, "product"), dims_sized=True)
 
 
 # Cleaned inputs, dated sales and the two enriched tables, as DuckDB CTEs.
