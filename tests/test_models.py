@@ -124,3 +124,10 @@ def test_index_example_ties_sort_as_text(spark):
     df = spark.createDataFrame([(10,), (2,), (7,), (7,)], "c int")
     got = {r["level"]: r["idx"] for r in level_counts(df, ["c"]).collect()}
     assert got == {"7": 0, "10": 1, "2": 2}
+
+
+def test_supply_error_by_category_adds_up(spark, sf01, inventory_forest_run):
+    per = models.supply_error_by_category(spark, sf01).collect()
+    test = {r["split"]: r for r in inventory_forest_run.metrics().collect()}["test"]
+    assert sum(r["n"] for r in per) == test["n"]
+    assert sum(r["n"] * r["mae"] for r in per) / test["n"] == pytest.approx(test["mae"])

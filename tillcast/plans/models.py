@@ -308,6 +308,15 @@ def forecast_error_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
                                       F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(e).alias("bias"))
 
 
+def supply_error_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supply forest's test error per supply category: where units-sold
+    forecasts along the supply chain are weakest."""
+    test = fit_inventory_forest(spark, source_dir).test_rows()
+    e = F.col("prediction") - F.col(SUPPLY_LABEL)
+    return test.groupBy("Category").agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"),
+                                        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(e).alias("bias"))
+
+
 EXPORT_COLUMNS = ["Category", "StoreID", "SupplierID", "LocationID", "Region", "State", "Zip",
                   "ProductName", "prediction"]
 
