@@ -7,6 +7,7 @@ from tillcast.specs import LOCATIONS, POS
 
 def test_csv_with_declared_types_and_extra_columns(spark, scratch_dir):
     path = f"{scratch_dir}/loc.csv"
+    # Made-up places for this test.
     with open(path, "w") as f:
         f.write("Zip,LocationID,Location,Region,State,Country,Note\n02134,3.0,Åmot,East,MA,US,x\n00001,,B,W,CA,US,\n")
     df = read_table(spark, path, LOCATIONS, fmt="csv")
