@@ -53,7 +53,11 @@ def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
     for i, c in enumerate(order):
         fields += [F.col(c).isNull().alias(f"__null{i}"), F.col(c).alias(f"__ord{i}")]
     fields += [F.col(c).alias(f"__rest{j}") for j, c in enumerate(tail)]
-    picked = df.groupBy(*key).agg(F.min(F.struct(*fields)).alias("__pick"))
+    # String minima aggregate by sorting; a leading 64-bit hash of the key
+    # gives the sorter a nearly unique prefix, so rows rarely need full
+    # comparisons of the key text. Groups are the same as by the key alone.
+    picked = (df.groupBy(F.xxhash64(*key).alias("__h"), *key)
+              .agg(F.min(F.struct(*fields)).alias("__pick")))
     source = {c: F.col(f"__pick.__ord{i}") for i, c in enumerate(order)}
     source.update({c: F.col(f"__pick.__rest{j}") for j, c in enumerate(tail)})
     return picked.select(*[(F.col(c) if c in key else source[c]).alias(c) for c in df.columns])
@@ -98,7 +102,7 @@ def quarantine(pos: DataFrame, spec: TableSpec, calendar: dict[str, Column]) ->
         fields += [F.col(c).isNull().alias(f"__null{i}"), F.col(c).alias(f"__ord{i}")]
     fields += [F.col(c).alias(f"__rest{j}") for j, c in enumerate(tail)]
     fields.append(F.col("__rid"))
-    kept = (tagged.where(ok).groupBy(*spec.key)
+    kept = (tagged.where(ok).groupBy(F.xxhash64(*spec.key).alias("__h"), *spec.key)
             .agg(F.min(F.struct(*fields)).getField("__rid").alias("__rid"))
             .withColumn("__kept", F.lit(True)))
     labelled = tagged.join(kept.select("__rid", "__kept"), "__rid", "left")

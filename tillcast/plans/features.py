@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.config import checkpoint_dir
 from tillcast.functions.splits import split_label
 from tillcast.operators.cleaning import require
 from tillcast.operators.encoding import (fit_layout, level_counts, slot_layout, sparse_entries,
@@ -66,10 +67,18 @@ def feature_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     return layout.select("idx", "name")
 
 
+def fixed_layout(rows: DataFrame, cols, numerics=()) -> DataFrame:
+    """The slot layout of ``rows``, computed once and checkpointed: it is
+    small (one row per slot), and both its size check and the encoding join
+    then read the stored copy instead of recounting the levels."""
+    checkpoint_dir(rows.sparkSession)
+    return slot_layout(level_counts(rows, cols), cols, numerics).checkpoint(eager=True)
+
+
 def encode_supply_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-zero entries of every usable supply record's feature vector."""
     rows = supply_feature_rows(spark, source_dir)
-    layout = slot_layout(level_counts(rows, SUPPLY_CATEGORICALS), SUPPLY_CATEGORICALS, SUPPLY_NUMERICS)
+    layout = fixed_layout(rows, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS)
     return sparse_entries(rows, layout, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS,
                           ["SKU", "StoreID", "SupplierID", "LocationID", "ProductName"])
 
@@ -77,7 +86,7 @@ def encode_supply_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode_pos_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-zero one-hot entries of every usable enriched sale."""
     rows = pos_feature_rows(spark, source_dir)
-    layout = slot_layout(level_counts(rows, POS_CATEGORICALS), POS_CATEGORICALS)
+    layout = fixed_layout(rows, POS_CATEGORICALS)
     return sparse_entries(rows, layout, POS_CATEGORICALS, (),
                           ["StoreID", "SKU", "Quantity", "Date", "Time", "LocationID", "Address"])
 
@@ -115,17 +124,24 @@ def scale_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def naive_forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Errors of forecasting each line by its category's training mean."""
+    """Errors of forecasting each line by its category's training mean.
+
+    The fitted model is one mean per receipt category plus the overall mean
+    (one grouped pass with a rollup); it is small and is applied as a map
+    lookup inside the scoring projection, with no join.
+    """
     seed, share = FOREST_SPLIT
     rows = (require(enriched_sales(spark, source_dir), [POS_LABEL])
             .withColumn("split", split_label(seed, share, POS_KEY)))
-    train = rows.where(F.col("split") == "train")
-    overall = train.agg(F.avg(POS_LABEL)).first()[0]
-    means = train.groupBy("Category").agg(F.avg(POS_LABEL).alias("cat_mean"))
-    m = bounded(means).alias("m")
-    scored = (rows.alias("r").join(m, F.col("r.Category").eqNullSafe(F.col("m.Category")), "left")
-              .select("r.split", f"r.{POS_LABEL}",
-                      F.coalesce(F.col("m.cat_mean"), F.lit(overall)).alias("prediction")))
+    fitted = (rows.where(F.col("split") == "train").rollup("Category")
+              .agg(F.avg(POS_LABEL).alias("mean"), F.grouping_id().alias("gid")).collect())
+    overall = next((r["mean"] for r in fitted if r["gid"] == 1), None)
+    null_mean = next((r["mean"] for r in fitted if r["gid"] == 0 and r["Category"] is None), None)
+    means = {r["Category"]: r["mean"] for r in fitted if r["gid"] == 0 and r["Category"] is not None}
+    lookup = F.create_map(*[F.lit(x) for kv in means.items() for x in kv]) if means else None
+    by_category = lookup[F.col("Category")] if lookup is not None else F.lit(None).cast("double")
+    known = F.when(F.col("Category").isNull(), F.lit(null_mean).cast("double")).otherwise(by_category)
+    scored = rows.select("split", POS_LABEL, F.coalesce(known, F.lit(overall).cast("double")).alias("prediction"))
     return regression_metrics(scored, POS_LABEL)
 
 
