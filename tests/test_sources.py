@@ -34,3 +34,26 @@ def test_csv_round_trip_and_nested_refused(spark, scratch_dir):
         raise AssertionError("nested column accepted")
     except ValueError:
         pass
+
+
+def test_jobs_read_csv_inputs(spark, sf001, scratch_dir):
+    """A source folder of CSV files gives the same answer as Parquet files
+    holding the same rows (CSV stores empty text as null, so both folders
+    are built from the CSV content)."""
+    from tillcast.plans import sales
+    from tillcast.plans.prepare import raw
+    from tillcast.sources.tables import read_table
+    from tillcast.specs import ALL_TABLES
+    for name in ("pos", "store", "locations"):
+        raw(spark, sf001, name).write.option("header", "true").csv(f"{scratch_dir}/csv/{name}.csv")
+        read_table(spark, f"{scratch_dir}/csv/{name}.csv", ALL_TABLES[name], fmt="csv") \
+            .write.parquet(f"{scratch_dir}/pq/{name}.parquet")
+    want = sorted((tuple(r) for r in sales.units_by_region_period_daypart(spark, f"{scratch_dir}/pq").collect()),
+                  key=repr)
+    spark.conf.set("spark.tillcast.inputFormat", "csv")
+    try:
+        got = sorted((tuple(r) for r in sales.units_by_region_period_daypart(spark, f"{scratch_dir}/csv").collect()),
+                     key=repr)
+    finally:
+        spark.conf.unset("spark.tillcast.inputFormat")
+    assert got == want and len(got) > 0

@@ -7,6 +7,8 @@ them with ``--conf`` without code changes:
   unset, outputs go below the session's checkpoint folder.
 * ``spark.tillcast.broadcastMaxRows`` - largest dimension (in rows) that may be
   broadcast to every task; larger sides use a shuffle join.
+* ``spark.tillcast.inputFormat`` - format of the input tables (``parquet`` by
+  default, or ``csv``), each stored as ``<table>.<format>`` in the source folder.
 """
 
 from __future__ import annotations

@@ -21,8 +21,15 @@ from tillcast.sources.tables import read_input
 from tillcast.specs import INPUTS
 
 
+def input_format(spark: SparkSession) -> str:
+    """Format of the input files, from ``spark.tillcast.inputFormat``
+    (``parquet`` by default; ``csv`` reads text by header with the declared
+    types applied by name)."""
+    return spark.conf.get("spark.tillcast.inputFormat", None) or "parquet"
+
+
 def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return read_input(spark, source_dir, name)
+    return read_input(spark, source_dir, name, input_format(spark))
 
 
 def cleaned(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
