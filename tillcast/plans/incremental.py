@@ -49,7 +49,8 @@ def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
     The keys a run counts are stored under that run (few partitions, the
     landing day kept as a column); a repeated run with the same days replaces
     its own keys. Earlier keys count only for days the ledger holds, so keys
-    of a run that stopped before its ledger entry never hide new ones.
+    of a run that stopped before its ledger entry never hide new ones. New
+    keys are checked only against stored keys of the same sale dates.
     """
     spark = lines.sparkSession
     checkpoint_dir(spark)
@@ -60,10 +61,14 @@ def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
     ledger = _read_or_none(spark, f"{state_dir}/ledger")
     seen = _read_or_none(spark, f"{state_dir}/keys")
     if seen is not None and ledger is not None:
-        done = seen.join(F.broadcast(ledger.select("slice").distinct()), "slice", "left_semi")
+        # Only keys sold on the same dates can match (the date text is part of
+        # the key); key files are sorted by date, so the filter skips the rest.
+        dates = [r["Date"] for r in first.select("Date").distinct().collect()]
+        done = (seen.where(F.col("Date").isin(dates))
+                .join(F.broadcast(ledger.select("slice").distinct()), "slice", "left_semi"))
         first = first.join(done.select(*POS.key), list(POS.key), "left_anti")
     run_path = f"{state_dir}/keys/run={run_id}"
-    first.write.mode("overwrite").parquet(run_path)
+    first.sortWithinPartitions("Date").write.mode("overwrite").parquet(run_path)
     new_keys = spark.read.parquet(run_path)
     delta = (new_keys.withColumn("dateInFormat", F.date_format(sale_date(F.col("Date")), "yyyy-MM-dd"))
              .where(F.col("dateInFormat").isNotNull())

@@ -7,6 +7,12 @@ the sink table does not hold yet. The sink is the dedup state: a batch that
 is replayed after a failure finds its keys already present and appends
 nothing, so any batch sizes and any stop and restart points give the same
 table. Progress is kept in the query's checkpoint.
+
+The sale date text is part of the key, so a batch is checked only against
+sink rows with the same dates (a short list: the days a batch's lines were
+sold on). Appended files are sorted by date, so Parquet statistics let the
+lookup skip row groups of other days and its cost follows the batch, not
+the history.
 """
 
 from __future__ import annotations
@@ -41,8 +47,9 @@ def start_pos_ingest(lines: DataFrame, sink_path: str, checkpoint_path: str,
         fresh = first_arrivals(batch)
         known = _sink_keys(spark, sink_path)
         if known is not None:
-            fresh = fresh.join(known, list(POS.key), "left_anti")
-        fresh.write.mode("append").parquet(sink_path)
+            dates = [r["Date"] for r in fresh.select("Date").distinct().collect()]
+            fresh = fresh.join(known.where(F.col("Date").isin(dates)), list(POS.key), "left_anti")
+        fresh.sortWithinPartitions("Date").write.mode("append").parquet(sink_path)
 
     writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
     if processing_time:
