@@ -57,3 +57,14 @@ def test_jobs_read_csv_inputs(spark, sf001, scratch_dir):
     finally:
         spark.conf.unset("spark.tillcast.inputFormat")
     assert got == want and len(got) > 0
+
+
+def test_chart_series_orders_and_excludes(spark, scratch_dir):
+    from tillcast.plans.models import WEIGHT_REPORT_SCHEMA, chart_series
+    # A made-up weight report.
+    report = spark.createDataFrame([(0, "a", -9.0, 3), (1, "Quantity", 5.0, 1), (2, "b", 3.0, 2)],
+                                   WEIGHT_REPORT_SCHEMA)
+    report.coalesce(1).write.option("header", "true").csv(f"{scratch_dir}/w")
+    got = [tuple(r) for r in chart_series(spark, f"{scratch_dir}/w", WEIGHT_REPORT_SCHEMA, "weight",
+                                          exclude=("Quantity",)).collect()]
+    assert got == [("b", 3.0), ("a", -9.0)]

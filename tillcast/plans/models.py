@@ -336,14 +336,26 @@ def read_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return saved.select(*[c for c in saved.columns if c != "features"])
 
 
+WEIGHT_REPORT_SCHEMA = "idx int, name string, weight double, rank int"
+IMPORTANCE_REPORT_SCHEMA = "idx int, name string, score double"
+
+
+def chart_series(spark: SparkSession, report_path: str, schema: str, value: str,
+                 exclude: tuple[str, ...] = ()) -> DataFrame:
+    """(name, value) pairs behind a bar chart of a saved weight or importance
+    report, highest value first, leaving out the slots named in ``exclude``."""
+    saved = read_report_csv(spark, report_path, schema)
+    if exclude:
+        saved = saved.where(~F.col("name").isin(list(exclude)))
+    return saved.orderBy(F.col(value).desc(), "idx").select("name", value)
+
+
 def weight_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """(name, weight) pairs behind the POS linear weight chart, re-read from
     the saved report, without the label's own weight."""
     run = fit_pos_linear(spark, source_dir, label_as_feature=True)
     paths = publish(run, spark, source_dir)
-    saved = read_report_csv(spark, paths["weights"], "idx int, name string, weight double, rank int")
-    return (saved.where(F.col("name") != POS_LABEL).orderBy(F.col("weight").desc(), "idx")
-            .select("name", "weight"))
+    return chart_series(spark, paths["weights"], WEIGHT_REPORT_SCHEMA, "weight", exclude=(POS_LABEL,))
 
 
 def importance_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -351,5 +363,4 @@ def importance_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     from the saved top-20 report."""
     run = fit_inventory_forest(spark, source_dir)
     paths = publish(run, spark, source_dir)
-    saved = read_report_csv(spark, paths["top_features"], "idx int, name string, score double")
-    return saved.orderBy(F.col("score").desc(), "idx").select("name", "score")
+    return chart_series(spark, paths["top_features"], IMPORTANCE_REPORT_SCHEMA, "score")
