@@ -41,6 +41,7 @@ log = logging.getLogger(__name__)
 FOREST_PARAMS = dict(numTrees=20, maxDepth=5, maxBins=32, impurity="variance",
                      featureSubsetStrategy="auto", seed=12345)
 TOP_FEATURES = 20
+DEFAULT_FOREST_BUDGET = 8 * 1024 ** 3
 
 
 @dataclass
@@ -95,11 +96,30 @@ def fit_on(estimator, rows: DataFrame, features: str, label: str):
         fit_rows.unpersist()
 
 
+def forest_budget_bytes(spark: SparkSession) -> int:
+    """Largest binned training matrix (rows x slots x 4 bytes, which MLlib
+    forests store densely) a one-hot forest may build, from
+    ``spark.tillcast.forestMaxBinnedBytes`` (default 8 GB)."""
+    value = spark.conf.get("spark.tillcast.forestMaxBinnedBytes", None)
+    return int(float(value)) if value else DEFAULT_FOREST_BUDGET
+
+
 def fit_onehot_forest(name, rows, cats, nums, label, key, split=FOREST_SPLIT) -> ModelRun:
+    """A forest over one-hot slots (importances per level), or, when that
+    binned matrix would exceed the budget, over indexed categories (one
+    integer per column, importances per column) so the fit stays feasible."""
     seed, share = split
     usable, n_ok, n_bad = split_usable(rows, list(cats) + list(nums) + [label], key, seed, share)
     train = usable.where(F.col("split") == "train")
     layout = fit_layout(train, cats, nums)
+    binned = int(n_ok * share) * layout.size * 4
+    if binned > forest_budget_bytes(rows.sparkSession):
+        log.warning("%s: one-hot binned matrix ~%d bytes exceeds the budget; splitting on indexed "
+                    "categories instead", name, binned)
+        pipeline = categorical_forest_pipeline(train, cats, label, True, nums)
+        scored = pipeline.transform(usable)
+        return ModelRun(name, label, pipeline, list(cats) + list(nums), scored.drop(*_internal(scored)),
+                        n_ok, n_bad, {"forest": pipeline.stages[-1]})
     vectors = vector_pipeline(layout, train)
     data = vectors.transform(usable)
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, **FOREST_PARAMS)
@@ -110,11 +130,13 @@ def fit_onehot_forest(name, rows, cats, nums, label, key, split=FOREST_SPLIT) ->
                     {"forest": model, "layout": layout})
 
 
-def categorical_forest_pipeline(train: DataFrame, cats, label: str, unknown_level: bool) -> PipelineModel:
+def categorical_forest_pipeline(train: DataFrame, cats, label: str, unknown_level: bool,
+                                nums=()) -> PipelineModel:
     """Index each categorical as text and let the forest split on category
     sets directly (one integer per feature per row, whatever the number of
-    levels). With ``unknown_level`` the vocabulary is counted on ``train``
-    and any unseen or null level shares one extra index."""
+    levels); numeric columns follow as continuous features. With
+    ``unknown_level`` the vocabulary is counted on ``train`` and any unseen
+    or null level shares one extra index."""
     as_text = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"CAST(`{c}` AS STRING) AS `__txt_{c}`" for c in cats) + " FROM __THIS__")
     texts = as_text.transform(train)
@@ -122,7 +144,7 @@ def categorical_forest_pipeline(train: DataFrame, cats, label: str, unknown_leve
                             stringOrderType="frequencyDesc",
                             handleInvalid="keep" if unknown_level else "error").fit(texts)
     widest = max(len(lv) for lv in indexer.labelsArray) + (1 if unknown_level else 0)
-    assembler = VectorAssembler(inputCols=[f"__idx_{c}" for c in cats], outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"__idx_{c}" for c in cats] + list(nums), outputCol="features")
     params = dict(FOREST_PARAMS, maxBins=max(FOREST_PARAMS["maxBins"], widest))
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, **params)
     model = fit_on(forest, assembler.transform(indexer.transform(texts)).withColumn("split", F.lit("train")),
