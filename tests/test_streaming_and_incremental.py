@@ -1,6 +1,7 @@
 """Streams and the incremental rollup give the batch answer whatever the
 batch sizes, restart points and slice order."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sqlcheck import canon
@@ -19,8 +20,7 @@ def land_in_files(spark, source, folder, files=12):
     """Write the till lines into a landing folder as files in LoadedAt order,
     as a till upload would deliver them (test input)."""
     pos = raw(spark, source, "pos")
-    ranked = pos.withColumn("__f", F.ntile(files).over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy("LoadedAt")))
+    ranked = pos.withColumn("__f", F.ntile(files).over(Window.orderBy("LoadedAt")))
     for i in range(1, files + 1):
         ranked.where(F.col("__f") == i).drop("__f").coalesce(1).write.parquet(f"{folder}/part={i:03d}")
     return [f"{folder}/part={i:03d}" for i in range(1, files + 1)]

@@ -12,6 +12,8 @@ never doubles them. The result sums the partials.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,8 @@ from tillcast.operators.cleaning import require
 from tillcast.specs import POS
 from tillcast.streaming.sources import landing_pattern, read_stream
 
+log = logging.getLogger(__name__)
+
 
 def hourly_partials(lines: DataFrame, max_lateness_hours: float = 48.0) -> DataFrame:
     """(StoreID, window_start, late, lines, units) for dated lines."""
@@ -61,13 +65,12 @@ def read_windowed_units(spark: SparkSession, partials_path: str) -> tuple[DataFr
 def windowed_units_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly units per store from the till stream, lines landing within 48
     hours of their sale. The late lines dropped are counted and logged."""
-    import logging
     base = output_path(spark, source_dir, "stream/windowed_units")
     query = start_windowed_units(read_stream(spark, landing_pattern(source_dir, "pos"), "pos"),
                                  f"{base}/partials", f"{base}/checkpoint")
     query.awaitTermination()
     counted, late = read_windowed_units(spark, f"{base}/partials")
-    logging.getLogger(__name__).info("late lines dropped: %s", late.first()["late_lines"])
+    log.info("late lines dropped: %s", late.first()["late_lines"])
     return counted.select("StoreID", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
                           "lines", "units")
 
