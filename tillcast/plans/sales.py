@@ -177,6 +177,22 @@ def late_pos_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                       "max_lag_hours")
 
 
+def late_lines_by_store(spark: SparkSession, source_dir: str, limit_hours: float = 48.0) -> DataFrame:
+    """Per store: dated lines, lines landing more than ``limit_hours`` after
+    the sale (the ones an hourly stream with that lateness limit drops), their
+    share, and the largest lag in hours, to see whose uploads need a longer
+    limit or a fix at the till."""
+    dated = dated_sales(spark, source_dir).where(
+        F.col("dateInFormat").isNotNull() & F.col("T").isNotNull())
+    lag_h = (F.unix_micros(F.col("LoadedAt").cast("timestamp"))
+             - F.unix_micros(event_time(F.col("dateInFormat"), F.col("T")).cast("timestamp"))) / 3.6e9
+    late = lag_h > F.lit(limit_hours)
+    return (dated.select("StoreID", lag_h.alias("lag_h"), late.alias("late")).groupBy("StoreID")
+            .agg(_lines(), F.count_if("late").alias("late_lines"), F.max("lag_h").alias("max_lag_hours"))
+            .select("StoreID", "lines", "late_lines", (F.col("late_lines") / F.col("lines")).alias("late_share"),
+                    "max_lag_hours"))
+
+
 NORMALIZE_POS_DATETIME_SQL = with_prepared("SELECT * FROM calendar_pos")
 ENRICH_POS_SQL = with_prepared("SELECT * FROM enriched_pos")
 ENRICH_SUPPLY_CHAIN_SQL = with_prepared("SELECT * FROM enriched_supply")
@@ -310,3 +326,13 @@ FROM (
         FROM calendar_pos WHERE dateInFormat IS NOT NULL AND T IS NOT NULL))
 GROUP BY bucket
 """)
+
+LATE_LINES_BY_STORE_SQL = with_prepared("""
+SELECT StoreID, count(*) AS lines, count(*) FILTER (WHERE lag_h > 48) AS late_lines,
+       (count(*) FILTER (WHERE lag_h > 48)) / count(*) AS late_share, max(lag_h) AS max_lag_hours
+FROM (SELECT StoreID,
+             (epoch_us(LoadedAt) - epoch_us(strptime(dateInFormat || ' ' || T, '%Y-%m-%d %H:%M:%S')))
+               / 3.6e9 AS lag_h
+      FROM calendar_pos WHERE dateInFormat IS NOT NULL AND T IS NOT NULL)
+GROUP BY StoreID
+""")
