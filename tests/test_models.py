@@ -144,3 +144,20 @@ def test_supply_forest_switches_to_indexed_categories_over_budget(spark, sf001):
     assert len(imp) == len(run.names) and sum(r["score"] for r in imp) == pytest.approx(1.0)
     m = {r["split"]: r for r in run.metrics().collect()}
     assert m["train"]["n"] + m["test"]["n"] == run.usable_rows
+
+
+def test_pos_forest_beats_training_mean_on_small_tables(spark, sf001):
+    run = models.fit_pos_forest(spark, sf001)
+    test = {r["split"]: r for r in run.metrics().collect()}["test"]
+    assert test["rmse"] < _train_mean_rmse(run)
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_pos_linear_without_label_beats_category_means(spark, data_root, size):
+    import os
+    folder = os.path.join(data_root, size)
+    lin = {r["split"]: r for r in models.pos_linear_no_label(spark, folder).collect()}
+    naive = {r["split"]: r for r in features.naive_forecast_metrics(spark, folder).collect()}
+    with_label = {r["split"]: r for r in models.pos_linear(spark, folder).collect()}
+    assert lin["train"]["r2"] >= naive["train"]["r2"] - 0.01
+    assert lin["test"]["r2"] < with_label["test"]["r2"]

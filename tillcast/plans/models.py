@@ -40,6 +40,10 @@ log = logging.getLogger(__name__)
 
 FOREST_PARAMS = dict(numTrees=20, maxDepth=5, maxBins=32, impurity="variance",
                      featureSubsetStrategy="auto", seed=12345)
+# Splits on sets of categories can isolate a few bulk lines of one product in
+# a leaf; leaves of at least 30 training rows keep such forests from scoring
+# worse than the training mean on small tables.
+CATEGORICAL_MIN_LEAF = 30
 TOP_FEATURES = 20
 DEFAULT_FOREST_BUDGET = 8 * 1024 ** 3
 
@@ -145,7 +149,8 @@ def categorical_forest_pipeline(train: DataFrame, cats, label: str, unknown_leve
                             handleInvalid="keep" if unknown_level else "error").fit(texts)
     widest = max(len(lv) for lv in indexer.labelsArray) + (1 if unknown_level else 0)
     assembler = VectorAssembler(inputCols=[f"__idx_{c}" for c in cats] + list(nums), outputCol="features")
-    params = dict(FOREST_PARAMS, maxBins=max(FOREST_PARAMS["maxBins"], widest))
+    params = dict(FOREST_PARAMS, maxBins=max(FOREST_PARAMS["maxBins"], widest),
+                  minInstancesPerNode=CATEGORICAL_MIN_LEAF)
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, **params)
     model = fit_on(forest, assembler.transform(indexer.transform(texts)).withColumn("split", F.lit("train")),
                    "features", label)
@@ -171,7 +176,8 @@ def fit_pos_forest(spark: SparkSession, source_dir: str, unknown_level: bool = F
         assembler = VectorAssembler(inputCols=[f"__idx_{c}" for c in POS_CATEGORICALS], outputCol="features")
         widest = max(len(lv) for lv in indexer.labelsArray)
         prep = PipelineModel([as_text, indexer, assembler])
-        params = dict(FOREST_PARAMS, maxBins=max(FOREST_PARAMS["maxBins"], widest))
+        params = dict(FOREST_PARAMS, maxBins=max(FOREST_PARAMS["maxBins"], widest),
+                      minInstancesPerNode=CATEGORICAL_MIN_LEAF)
         model = fit_on(RandomForestRegressor(featuresCol="features", labelCol=POS_LABEL, **params),
                        prep.transform(train), "features", POS_LABEL)
         pipeline = PipelineModel([as_text, indexer, assembler, model])
