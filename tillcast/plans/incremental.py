@@ -13,6 +13,8 @@ any processing order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,12 @@ def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
     spark = lines.sparkSession
     checkpoint_dir(spark)
     run_id = f"{min(slices)}_{max(slices)}_{len(slices)}"
-    batch = require(lines.withColumn("slice", F.to_date("LoadedAt")).where(F.col("slice").isin(slices)),
+    # A plain range on LoadedAt reaches the Parquet scan, so row groups landed
+    # outside these days are skipped (lines are stored in landing order).
+    start = F.lit(min(slices)).cast("timestamp_ntz")
+    stop = F.lit(max(slices) + dt.timedelta(days=1)).cast("timestamp_ntz")
+    landed = lines.where((F.col("LoadedAt") >= start) & (F.col("LoadedAt") < stop))
+    batch = require(landed.withColumn("slice", F.to_date("LoadedAt")).where(F.col("slice").isin(slices)),
                     POS.required)
     first = batch.groupBy(*POS.key).agg(F.min("slice").alias("slice"))
     ledger = _read_or_none(spark, f"{state_dir}/ledger")
