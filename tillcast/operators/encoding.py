@@ -117,11 +117,14 @@ class OneHotLayout:
 
 def fit_layout(train: DataFrame, cols: Sequence[str], numerics: Sequence[str] = ()) -> OneHotLayout:
     """Count the levels of ``cols`` on ``train`` and fix the slot layout."""
-    ordered = (level_counts(train, cols).groupBy("column_name")
-               .agg(F.sort_array(F.collect_list(F.struct("idx", "level"))).alias("lv"))
-               .select("column_name", F.col("lv.level").alias("levels")).collect())
-    found = {r["column_name"]: list(r["levels"]) for r in ordered}
-    return OneHotLayout(list(cols), [found.get(c, []) for c in cols], list(numerics))
+    # The ranked levels are the fitted layout itself, held by the driver like
+    # any fitted indexer; they are fetched as rows, never gathered into one
+    # array inside a task.
+    found: dict[str, list[tuple[int, str]]] = {}
+    for r in level_counts(train, cols).select("column_name", "idx", "level").toLocalIterator():
+        found.setdefault(r["column_name"], []).append((r["idx"], r["level"]))
+    labels = [[lv for _, lv in sorted(found.get(c, []))] for c in cols]
+    return OneHotLayout(list(cols), labels, list(numerics))
 
 
 def vector_pipeline(layout: OneHotLayout, train: DataFrame, output: str = "features") -> PipelineModel:
