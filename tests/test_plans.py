@@ -31,3 +31,25 @@ def test_dimensions_broadcast_within_bound_and_shuffle_beyond(spark, sf001):
 def test_reports_prune_columns_at_the_scan(spark, sf001):
     plan = _plan(sales.units_by_region_period_daypart(spark, sf001))
     assert "ReadSchema: struct<StoreID:bigint,SKU:string,Quantity:int,Date:string,Time:string>" in plan
+
+
+def test_top_per_group_equals_a_full_ranking(spark):
+    import random
+    from pyspark.sql import functions as F
+    from tillcast.plans.sales import top_per_group
+    rng = random.Random(3)
+    # Made-up sales: one hot group, many small ones, ties on units, and a null group.
+    rows = [("hot", f"S{i:05d}", rng.randint(0, 50)) for i in range(3000)]
+    rows += [(f"g{j}", f"S{i}", rng.randint(0, 5)) for j in range(20) for i in range(rng.randint(1, 15))]
+    rows += [(None, "S1", 3), (None, "S2", 3)]
+    df = spark.createDataFrame(rows, "g string, sku string, units int")
+    got = {(r["g"], r["rank"], r["sku"], r["units"])
+           for r in top_per_group(df, "g", [F.col("units").desc(), F.col("sku").asc()], 10, buckets=7).collect()}
+    want = set()
+    by = {}
+    for g, sku, u in rows:
+        by.setdefault(g, []).append((sku, u))
+    for g, items in by.items():
+        for rank, (sku, u) in enumerate(sorted(items, key=lambda x: (-x[1], x[0]))[:10], 1):
+            want.add((g, rank, sku, u))
+    assert got == want

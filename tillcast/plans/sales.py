@@ -76,12 +76,28 @@ def units_by_category_weekday(spark: SparkSession, source_dir: str) -> DataFrame
             .withColumn("avg_quantity", F.col("units") / F.col("lines")))
 
 
+def top_per_group(df: DataFrame, group: str, order: list, k: int, buckets: int = 32) -> DataFrame:
+    """The first ``k`` rows of each ``group`` in ``order`` (a total order),
+    ranked 1..k.
+
+    Rows are first ranked within (group, bucket), the bucket a hash of the
+    row, so a large group is split over ``buckets`` tasks; only each bucket's
+    first ``k`` rows go on to the final ranking. The overall first ``k`` are
+    always among them, so the answer is exact.
+    """
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(buckets))
+    first = Window.partitionBy(group, "__b").orderBy(*order)
+    candidates = (df.withColumn("__b", bucket).withColumn("__r", F.row_number().over(first))
+                  .where(F.col("__r") <= k).drop("__b", "__r"))
+    final = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+
+
 def top_skus_per_region(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best-selling SKUs of each region by units; ties by SKU."""
     per_sku = enriched_sales(spark, source_dir).groupBy("Region", "SKU").agg(_units())
-    w = Window.partitionBy("Region").orderBy(F.col("units").desc(), F.col("SKU").asc())
-    return (per_sku.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("Region", "rank", "SKU", "units"))
+    top = top_per_group(per_sku, "Region", [F.col("units").desc(), F.col("SKU").asc()], k)
+    return top.select("Region", "rank", "SKU", "units")
 
 
 def daypart_share_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
