@@ -68,3 +68,16 @@ def test_chart_series_orders_and_excludes(spark, scratch_dir):
     got = [tuple(r) for r in chart_series(spark, f"{scratch_dir}/w", WEIGHT_REPORT_SCHEMA, "weight",
                                           exclude=("Quantity",)).collect()]
     assert got == [("b", 3.0), ("a", -9.0)]
+
+
+def test_ingest_passes_extra_columns_through(spark, sf001, scratch_dir):
+    from tillcast.plans import ingest
+    from tillcast.plans.prepare import raw
+    pos = raw(spark, sf001, "pos")
+    # An extra column added for this test (a till terminal id).
+    pos.withColumn("Terminal", F.concat(F.lit("T"), F.col("StoreID").cast("string"))) \
+        .write.parquet(f"{scratch_dir}/pos.parquet")
+    out = ingest.ingest(spark, scratch_dir, "pos", out_path=f"{scratch_dir}/out")
+    assert out.columns == POS.columns + ["Terminal"]
+    assert out.count() == ingest.ingest_pos(spark, sf001).count()
+    assert out.where(F.col("Terminal") != F.concat(F.lit("T"), F.col("StoreID").cast("string"))).count() == 0
