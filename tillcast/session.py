@@ -15,12 +15,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "tillcast",
-                  shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, max_partition_bytes: int | None = None,
+                  extra_conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution and UTC time.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
     data (about 128-256 MB of shuffle data per partition); AQE coalesces small
-    ones at run time.
+    ones at run time. ``max_partition_bytes`` sets the input split size
+    (``spark.sql.files.maxPartitionBytes``, 128 MB by default): lower it when
+    wide rows or heavy per-row parsing make scan tasks slow.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "tillcast",
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_bytes:
+        conf["spark.sql.files.maxPartitionBytes"] = str(max_partition_bytes)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
