@@ -23,16 +23,14 @@ from tillcast.functions.calendar import sale_date
 from tillcast.operators.cleaning import require
 from tillcast.plans.prepare import raw
 from tillcast.sources.sinks import write_parquet
+from tillcast.sources.tables import read_parquet_if_present
 from tillcast.specs import POS
 
 ROLLUP_KEY = ["StoreID", "SKU", "dateInFormat"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return read_parquet_if_present(spark, path)
 
 
 def pending_slices(lines: DataFrame, state_dir: str) -> list:

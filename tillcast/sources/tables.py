@@ -64,3 +64,15 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parq
 def read_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the table ``name`` from a folder holding ``<name>.<fmt>``."""
     return read_table(spark, table_path(source_dir, name, fmt), ALL_TABLES[name], fmt)
+
+
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written
+    there yet. Any other read error is raised."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if (e.getCondition() or "") == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(e):
+            return None
+        raise

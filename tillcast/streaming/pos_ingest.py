@@ -23,15 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.config import output_path
 from tillcast.operators.cleaning import keep_first, require
+from tillcast.sources.tables import read_parquet_if_present
 from tillcast.specs import POS
 from tillcast.streaming.sources import landing_pattern, read_stream
 
 
 def _sink_keys(spark: SparkSession, sink_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(sink_path).select(*POS.key)
-    except Exception:
-        return None
+    sink = read_parquet_if_present(spark, sink_path)
+    return sink.select(*POS.key) if sink is not None else None
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
