@@ -62,3 +62,27 @@ def test_incremental_rollup_any_order_and_rerun(spark, sf001, scratch_dir):
     assert canon(table.collect()) == want
     assert pending_slices(lines, f"{scratch_dir}/a") == []
     assert canon(update_daily_rollup(lines, f"{scratch_dir}/a").collect()) == want
+
+
+def test_forecast_stream_neither_skips_nor_repeats(spark, sf001, scratch_dir):
+    import shutil
+    from pyspark.ml import PipelineModel
+    from tillcast.plans.serving import request_features, score_requests, train_and_save_forecaster
+    from tillcast.streaming.forecast_scoring import start_forecast_scoring
+    model_path = train_and_save_forecaster(spark, sf001, f"{scratch_dir}/model")
+    requests = raw(spark, sf001, "forecast_requests")
+    # Land the requests as files in arrival order (test input).
+    ranked = requests.withColumn("__f", F.ntile(4).over(Window.orderBy("RequestedAt")))
+    for i in range(1, 5):
+        ranked.where(F.col("__f") == i).drop("__f").coalesce(1).write.parquet(f"{scratch_dir}/all/part={i}")
+    sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
+    for upto in (2, 4):
+        for i in range(1, upto + 1):
+            shutil.copytree(f"{scratch_dir}/all/part={i}", f"{scratch_dir}/landing/part={i}", dirs_exist_ok=True)
+        stream = read_stream(spark, f"{scratch_dir}/landing/*/*.parquet", "forecast_requests",
+                             max_files_per_trigger=1)
+        start_forecast_scoring(spark, sf001, stream, model_path, sink, ckpt).awaitTermination()
+    got = spark.read.parquet(sink)
+    assert got.count() == got.select("RequestID").distinct().count() == requests.count()
+    batch = score_requests(PipelineModel.load(model_path), request_features(spark, sf001, requests))
+    assert canon(got.select(*batch.columns).collect()) == canon(batch.collect())
