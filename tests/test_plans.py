@@ -53,3 +53,11 @@ def test_top_per_group_equals_a_full_ranking(spark):
         for rank, (sku, u) in enumerate(sorted(items, key=lambda x: (-x[1], x[0]))[:10], 1):
             want.add((g, rank, sku, u))
     assert got == want
+
+
+def test_region_rollup_levels_sum_to_total(spark, sf001):
+    rows = sales.units_region_rollup(spark, sf001).collect()
+    total = [r["units"] for r in rows if r["level"] == 3]
+    assert len(total) == 1
+    for level in (0, 1, 2):
+        assert sum(r["units"] for r in rows if r["level"] == level) == total[0]
