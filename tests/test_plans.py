@@ -61,3 +61,11 @@ def test_region_rollup_levels_sum_to_total(spark, sf001):
     assert len(total) == 1
     for level in (0, 1, 2):
         assert sum(r["units"] for r in rows if r["level"] == level) == total[0]
+
+
+def test_daypart_shares_sum_to_one(spark, sf001):
+    by_store = {}
+    for r in sales.daypart_share_by_store(spark, sf001).collect():
+        if r["share"] is not None:
+            by_store[r["StoreID"]] = by_store.get(r["StoreID"], 0.0) + r["share"]
+    assert by_store and all(abs(v - 1.0) < 1e-9 for v in by_store.values())
