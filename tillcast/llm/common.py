@@ -21,11 +21,12 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def map_rows(df: DataFrame, columns: Sequence[str], schema: str,
-             start: Callable[[], Callable[..., Iterable[tuple]]]) -> DataFrame:
+             start: Callable[[], Callable[..., Iterable[tuple]]], finish: bool = False) -> DataFrame:
     """Map each row of ``df`` to any number of rows, a batch of rows at a time.
 
     ``start`` is called once per task and returns the function that gets the
-    values of ``columns`` and yields tuples in the order of ``schema``.
+    values of ``columns`` and yields tuples in the order of ``schema``. With
+    ``finish`` it is called once more after the last row, with nulls.
     Output is cut into batches of about 16 MB, so one long row never holds up
     the memory of many.
     """
@@ -33,9 +34,16 @@ def map_rows(df: DataFrame, columns: Sequence[str], schema: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         f = start()
-        for batch in batches:
+
+        def rows() -> Iterator[Iterator[tuple]]:
+            for batch in batches:
+                yield zip(*(_values(column) for column in batch.columns))
+            if finish:
+                yield iter([(None,) * len(columns)])
+
+        for batch in rows():
             out, held = [], 0
-            for values in zip(*(_values(batch.column(i)) for i in range(batch.num_columns))):
+            for values in batch:
                 for row in f(*values):
                     out.append(row)
                     held += 64 + sum(len(v) for v in row if isinstance(v, (str, bytes)))
@@ -49,7 +57,7 @@ def map_rows(df: DataFrame, columns: Sequence[str], schema: str,
 
 
 def _values(column: pa.Array) -> Iterator:
-    """Python values of a column, converted one at a time."""
+    """Python values of a column; lists are converted one at a time."""
     return (v.as_py() for v in column) if pa.types.is_nested(column.type) else iter(column.to_pylist())
 
 
