@@ -43,7 +43,9 @@ BASE = 0x9E3779B97F4A7C15
 
 
 def _powers(n: int, base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n, base, np.uint64)]).astype(np.uint64))
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 def gram_hashes(data: np.ndarray, powers: np.ndarray, inverse: np.ndarray) -> np.ndarray:
