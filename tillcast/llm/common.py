@@ -67,6 +67,13 @@ def as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
         [pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder; Spark removes the files when the
+    result is no longer used."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def staged(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a new folder in the shared checkpoint
     folder and read back: later stages start from files that survive a lost

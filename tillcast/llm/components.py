@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.common import saved
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of the undirected ``edges`` (``a``, ``b``, both long) with
@@ -18,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = edges.distinct().checkpoint()
+    edges = saved(edges.distinct())
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(down, "a")
                  .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
                          F.col("m").alias("b")))
-        edges = small.where("a <> b").distinct().checkpoint()
+        edges = saved(small.where("a <> b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

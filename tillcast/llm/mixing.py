@@ -21,7 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import read
+from tillcast.llm.common import read, saved
 
 LEVELS = ("domain", "language", "source")
 
@@ -82,7 +82,7 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, floa
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *named,
                        words.alias("tokens"))
-    sizes = rows.select(*LEVELS, "tokens", F.col("doc.doc_id").alias("doc_id")).checkpoint()
+    sizes = saved(rows.select(*LEVELS, "tokens", F.col("doc.doc_id").alias("doc_id")))
     leaves = sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
     if budget is None:
         budget = leaves.agg(F.sum("tokens")).first()[0] or 0

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import map_rows, read
+from tillcast.llm.common import map_rows, read, saved
 
 DIGITS = re.compile(r"[0-9]+")
 
@@ -68,7 +68,7 @@ def judge_quality(docs: DataFrame, host: str = "source", least_documents: int =
         "n_repeat_words long, lines array<long>, line_words array<long>",
         lambda: lambda doc_id, host, text: [(doc_id, host, *text_measures(text))])
     # The row number is written with the rows, so it stays the same in all later steps.
-    measured = measured.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    measured = saved(measured.withColumn("row", F.monotonically_increasing_id()))
 
     held = measured.where(F.size("lines") > 0).select(
         "row", "host", F.array_min("lines").alias("sketch"),

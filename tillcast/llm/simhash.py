@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import map_rows, read
+from tillcast.llm.common import map_rows, read, saved
 from tillcast.llm.components import connected_components
 
 BITS = 64
@@ -188,7 +188,7 @@ def near_links(fps: DataFrame, distance: int = 2, groups: int = 3, most_compared
             for value in [group_value(F.col("fp"), bits).bitwiseXOR(F.lit(flip))]]
     probed = fps.select("fp", F.explode(F.array(*keys)).alias("k")).select("fp", "k.g", "k.v")
     sizes = probed.groupBy("g", "v").agg(F.count("*").alias("n")).where("n > 1")
-    shared = probed.join(sizes, ["g", "v"]).checkpoint()
+    shared = saved(probed.join(sizes, ["g", "v"]))
 
     def start():
         return lambda members: _links_within(np.array(members, np.int64).view(np.uint64), distance)
@@ -214,8 +214,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2)
     Null and empty texts share the fingerprint zero and are linked like any other.
     Repeated rows stay; an empty table gives an empty result.
     """
-    prints = fingerprints(docs, shingle).checkpoint()
-    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
+    prints = saved(fingerprints(docs, shingle))
+    nodes = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
     roots = connected_components(near_links(nodes.select("fp"), distance))
     placed = nodes.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))

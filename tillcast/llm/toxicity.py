@@ -34,7 +34,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import map_rows, read
+from tillcast.llm.common import map_rows, read, saved
 
 #: Letters that a digit or sign may stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
@@ -294,15 +294,14 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame,
     known = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").checkpoint()
+    labelled = saved(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
     weights = reliable_weights(labelled, model)
     read_evidence = evidence_reader(docs.sparkSession, model, weights)
 
     to_vector = F.udf(lambda a, b: Vectors.dense(a, b), VectorUDT())
-    rows = (labelled.select(read_evidence("text").alias("e"), "label").groupBy("e", "label")
+    rows = saved(labelled.select(read_evidence("text").alias("e"), "label").groupBy("e", "label")
             .agg(F.count("*").cast("double").alias("n"))
-            .select(to_vector("e.strongest", "e.total").alias("features"), F.col("label").cast("double"), "n")
-            .checkpoint())
+            .select(to_vector("e.strongest", "e.total").alias("features"), F.col("label").cast("double"), "n"))
     seen = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if len(seen) < 2:
         share = float(seen.get(1.0, 0) > 0) if seen else 0.5
