@@ -133,17 +133,10 @@ def test_supply_error_by_category_adds_up(spark, sf01, inventory_forest_run):
     assert sum(r["n"] * r["mae"] for r in per) / test["n"] == pytest.approx(test["mae"])
 
 
-def test_supply_forest_switches_to_indexed_categories_over_budget(spark, sf001):
-    spark.conf.set("spark.tillcast.forestMaxBinnedBytes", "1000")
-    try:
-        run = models.fit_inventory_forest(spark, sf001)
-    finally:
-        spark.conf.unset("spark.tillcast.forestMaxBinnedBytes")
-    assert run.names == list(SUPPLY_CATEGORICALS) + list(SUPPLY_NUMERICS)
-    imp = models.importances(run).collect()
-    assert len(imp) == len(run.names) and sum(r["score"] for r in imp) == pytest.approx(1.0)
-    m = {r["split"]: r for r in run.metrics().collect()}
-    assert m["train"]["n"] + m["test"]["n"] == run.usable_rows
+def test_supply_forest_ranks_every_encoded_slot(spark, inventory_forest_run):
+    run = inventory_forest_run
+    names = [r["name"] for r in models.importances(run).collect()]
+    assert sorted(names) == sorted(run.names) and len(names) == run.extras["layout"].size
 
 
 def test_pos_forest_beats_training_mean_on_small_tables(spark, sf001):

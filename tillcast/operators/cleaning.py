@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.config import checkpoint_dir
 from tillcast.specs import TableSpec
 
 
@@ -40,6 +41,14 @@ def require(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(all_present(df, cols)) if cols else df
 
 
+def _orderable(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_orderable(f.dataType) for f in kind.fields)
+    if isinstance(kind, T.ArrayType):
+        return _orderable(kind.elementType)
+    return not isinstance(kind, (T.MapType, T.VariantType))
+
+
 def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``key``: the first in ascending ``order`` with nulls
     last, ties broken by the remaining columns. Columns keep their order."""
@@ -48,18 +57,24 @@ def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
     if not rest:
         return df.select(*key).distinct()
     order = [c for c in order if c not in key]
-    tail = [c for c in rest if c not in order]
+    # Maps cannot be ordered, so they only travel with the row that is kept.
+    carried = [c for c in rest if c not in order and not _orderable(df.schema[c].dataType)]
+    tail = [c for c in rest if c not in order and c not in carried]
     fields = []
     for i, c in enumerate(order):
         fields += [F.col(c).isNull().alias(f"__null{i}"), F.col(c).alias(f"__ord{i}")]
     fields += [F.col(c).alias(f"__rest{j}") for j, c in enumerate(tail)]
+    pick = F.min(F.struct(*fields)) if not carried else F.min_by(
+        F.struct(*fields, *[F.col(c).alias(f"__map{j}") for j, c in enumerate(carried)]),
+        F.struct(F.lit(0), *fields))
     # String minima aggregate by sorting; a leading 64-bit hash of the key
     # gives the sorter a nearly unique prefix, so rows rarely need full
     # comparisons of the key text. Groups are the same as by the key alone.
     picked = (df.groupBy(F.xxhash64(*key).alias("__h"), *key)
-              .agg(F.min(F.struct(*fields)).alias("__pick")))
+              .agg(pick.alias("__pick")))
     source = {c: F.col(f"__pick.__ord{i}") for i, c in enumerate(order)}
     source.update({c: F.col(f"__pick.__rest{j}") for j, c in enumerate(tail)})
+    source.update({c: F.col(f"__pick.__map{j}") for j, c in enumerate(carried)})
     return picked.select(*[(F.col(c) if c in key else source[c]).alias(c) for c in df.columns])
 
 
@@ -93,10 +108,12 @@ def quarantine(pos: DataFrame, spec: TableSpec, calendar: dict[str, Column]) ->
     spreads evenly however skewed the key is.
     """
     cols = pos.columns
-    tagged = pos.withColumn("__rid", F.monotonically_increasing_id())
+    # The ids are written with the rows, so every later step reads the same ones.
+    checkpoint_dir(pos.sparkSession)
+    tagged = pos.withColumn("__rid", F.monotonically_increasing_id()).checkpoint()
     ok = all_present(tagged, spec.required)
     order = [c for c in spec.keep_order]
-    tail = [c for c in cols if c not in spec.key and c not in order]
+    tail = [c for c in cols if c not in spec.key and c not in order and _orderable(pos.schema[c].dataType)]
     fields = []
     for i, c in enumerate(order):
         fields += [F.col(c).isNull().alias(f"__null{i}"), F.col(c).alias(f"__ord{i}")]

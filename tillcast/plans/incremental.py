@@ -5,26 +5,29 @@ processes the slices not yet in its ledger: a sale key counts once, in the
 first slice that brings it (keys of earlier slices are kept in a key table);
 the new keys' dated lines are summed per StoreID, SKU and sale day and
 merged into the rollup table: existing keys add their lines and units, new
-keys are inserted. The ledger is written last, so a run that stops early is
-redone in full, and a rerun skips every recorded slice. Late slices may
-update days long past; the result equals the rollup of the whole table in
-any processing order.
+keys are inserted. Each run writes its keys and its rollup to folders of its
+own; one ledger entry, written last, makes both valid. A run that stops
+anywhere before that leaves no trace in later results and is redone. A slice
+is taken up again when more lines have landed on its day. The result equals
+the rollup of the whole table in any processing order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.config import checkpoint_dir, output_path
+from tillcast.config import output_path
 from tillcast.functions.calendar import sale_date
 from tillcast.operators.cleaning import require
 from tillcast.plans.prepare import raw
 from tillcast.sources.sinks import write_parquet
 from tillcast.sources.tables import read_parquet_if_present
 from tillcast.specs import POS
+from tillcast.streaming.pos_ingest import on_same_dates
 
 ROLLUP_KEY = ["StoreID", "SKU", "dateInFormat"]
 
@@ -33,60 +36,57 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return read_parquet_if_present(spark, path)
 
 
-def pending_slices(lines: DataFrame, state_dir: str) -> list:
-    """Landing days present in ``lines`` that the ledger does not hold."""
-    spark = lines.sparkSession
-    days = lines.select(F.to_date("LoadedAt").alias("slice")).distinct()
+def _rollup(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The rollup that the last ledger entry made valid."""
     ledger = _read_or_none(spark, f"{state_dir}/ledger")
+    last = ledger.orderBy(F.desc("processed_at"), "run").first() if ledger is not None else None
+    return spark.read.parquet(f"{state_dir}/rollup/{last['run']}") if last else None
+
+
+def pending_slices(lines: DataFrame, state_dir: str) -> list:
+    """Landing days of which ``lines`` holds more lines than the ledger has recorded."""
+    days = lines.groupBy(F.to_date("LoadedAt").alias("slice")).agg(F.count("*").alias("landed"))
+    ledger = _read_or_none(lines.sparkSession, f"{state_dir}/ledger")
     if ledger is not None:
-        days = days.join(ledger.select("slice"), "slice", "left_anti")
-    return sorted(r["slice"] for r in days.collect())
+        done = ledger.groupBy("slice").agg(F.max("landed").alias("done"))
+        days = days.join(done, "slice", "left").where("done IS NULL OR landed > done")
+    return sorted(r["slice"] for r in days.select("slice").collect())
 
 
 def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
     """Process the given landing days and merge them into the rollup.
 
-    The keys a run counts are stored under that run (few partitions, the
-    landing day kept as a column); a repeated run with the same days replaces
-    its own keys. Earlier keys count only for days the ledger holds, so keys
-    of a run that stopped before its ledger entry never hide new ones. New
-    keys are checked only against stored keys of the same sale dates.
+    Keys of earlier runs count only if the ledger holds the run, so keys of a run
+    that stopped never hide new ones. New keys are checked only against stored keys
+    of the same sale dates.
     """
-    spark = lines.sparkSession
-    checkpoint_dir(spark)
-    run_id = f"{min(slices)}_{max(slices)}_{len(slices)}"
+    spark, run = lines.sparkSession, uuid.uuid4().hex
     # A plain range on LoadedAt reaches the Parquet scan, so row groups landed
     # outside these days are skipped (lines are stored in landing order).
     start = F.lit(min(slices)).cast("timestamp_ntz")
     stop = F.lit(max(slices) + dt.timedelta(days=1)).cast("timestamp_ntz")
     landed = lines.where((F.col("LoadedAt") >= start) & (F.col("LoadedAt") < stop))
-    batch = require(landed.withColumn("slice", F.to_date("LoadedAt")).where(F.col("slice").isin(slices)),
-                    POS.required)
-    first = batch.groupBy(*POS.key).agg(F.min("slice").alias("slice"))
+    landed = landed.withColumn("slice", F.to_date("LoadedAt")).where(F.col("slice").isin(slices))
+    # Counted before the lines are read: what lands meanwhile is taken up next time.
+    counts = landed.groupBy("slice").agg(F.count("*").alias("landed")).collect()
+    first = require(landed, POS.required).select(*POS.key).distinct()
     ledger = _read_or_none(spark, f"{state_dir}/ledger")
-    seen = _read_or_none(spark, f"{state_dir}/keys")
-    if seen is not None and ledger is not None:
-        # Only keys sold on the same dates can match (the date text is part of
-        # the key); key files are sorted by date, so the filter skips the rest.
-        dates = [r["Date"] for r in first.select("Date").distinct().collect()]
-        done = (seen.where(F.col("Date").isin(dates))
-                .join(F.broadcast(ledger.select("slice").distinct()), "slice", "left_semi"))
-        first = first.join(done.select(*POS.key), list(POS.key), "left_anti")
-    run_path = f"{state_dir}/keys/run={run_id}"
-    first.sortWithinPartitions("Date").write.mode("overwrite").parquet(run_path)
-    new_keys = spark.read.parquet(run_path)
+    current = _rollup(spark, state_dir)
+    if ledger is not None:
+        seen = spark.read.parquet(f"{state_dir}/keys").join(ledger.select("run").distinct(), "run", "left_semi")
+        first = first.join(on_same_dates(seen, first), list(POS.key), "left_anti")
+    first.sortWithinPartitions("Date").write.parquet(f"{state_dir}/keys/run={run}")
+    new_keys = spark.read.parquet(f"{state_dir}/keys/run={run}")
     delta = (new_keys.withColumn("dateInFormat", F.date_format(sale_date(F.col("Date")), "yyyy-MM-dd"))
              .where(F.col("dateInFormat").isNotNull())
              .groupBy(*ROLLUP_KEY).agg(F.count(F.lit(1)).alias("lines"),
                                        F.sum("Quantity").cast("bigint").alias("units")))
-    current = _read_or_none(spark, f"{state_dir}/rollup")
     merged = delta if current is None else (
         current.unionByName(delta).groupBy(*ROLLUP_KEY)
         .agg(F.sum("lines").alias("lines"), F.sum("units").cast("bigint").alias("units")))
-    table = write_parquet(merged.checkpoint(eager=True), f"{state_dir}/rollup")
-    done_now = spark.createDataFrame([(s,) for s in slices], "slice date").withColumn(
-        "processed_at", F.current_timestamp())
-    done_now.write.mode("append").parquet(f"{state_dir}/ledger")
+    table = write_parquet(merged, f"{state_dir}/rollup/{run}")
+    (spark.createDataFrame([(r["slice"], r["landed"], run) for r in counts], "slice date, landed long, run string")
+     .withColumn("processed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{state_dir}/ledger"))
     return table
 
 
@@ -98,7 +98,7 @@ def update_daily_rollup(lines: DataFrame, state_dir: str, slices_per_run: int |
     step = slices_per_run or max(len(todo), 1)
     for i in range(0, len(todo), step):
         merge_slices(lines, state_dir, todo[i:i + step])
-    table = _read_or_none(spark, f"{state_dir}/rollup")
+    table = _rollup(spark, state_dir)
     if table is None:
         table = spark.createDataFrame([], "StoreID bigint, SKU string, dateInFormat string, lines bigint, "
                                           "units bigint")

@@ -45,7 +45,7 @@ FOREST_PARAMS = dict(numTrees=20, maxDepth=5, maxBins=32, impurity="variance",
 # worse than the training mean on small tables.
 CATEGORICAL_MIN_LEAF = 30
 TOP_FEATURES = 20
-DEFAULT_FOREST_BUDGET = 8 * 1024 ** 3
+
 
 
 @dataclass
@@ -100,30 +100,13 @@ def fit_on(estimator, rows: DataFrame, features: str, label: str):
         fit_rows.unpersist()
 
 
-def forest_budget_bytes(spark: SparkSession) -> int:
-    """Largest binned training matrix (rows x slots x 4 bytes, which MLlib
-    forests store densely) a one-hot forest may build, from
-    ``spark.tillcast.forestMaxBinnedBytes`` (default 8 GB)."""
-    value = spark.conf.get("spark.tillcast.forestMaxBinnedBytes", None)
-    return int(float(value)) if value else DEFAULT_FOREST_BUDGET
-
-
 def fit_onehot_forest(name, rows, cats, nums, label, key, split=FOREST_SPLIT) -> ModelRun:
-    """A forest over one-hot slots (importances per level), or, when that
-    binned matrix would exceed the budget, over indexed categories (one
-    integer per column, importances per column) so the fit stays feasible."""
+    """A forest over one-hot slots, with importances per level. MLlib spreads the
+    binned matrix over the executors and spills what memory cannot hold."""
     seed, share = split
     usable, n_ok, n_bad = split_usable(rows, list(cats) + list(nums) + [label], key, seed, share)
     train = usable.where(F.col("split") == "train")
     layout = fit_layout(train, cats, nums)
-    binned = int(n_ok * share) * layout.size * 4
-    if binned > forest_budget_bytes(rows.sparkSession):
-        log.warning("%s: one-hot binned matrix ~%d bytes exceeds the budget; splitting on indexed "
-                    "categories instead", name, binned)
-        pipeline = categorical_forest_pipeline(train, cats, label, True, nums)
-        scored = pipeline.transform(usable)
-        return ModelRun(name, label, pipeline, list(cats) + list(nums), scored.drop(*_internal(scored)),
-                        n_ok, n_bad, {"forest": pipeline.stages[-1]})
     vectors = vector_pipeline(layout, train)
     data = vectors.transform(usable)
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, **FOREST_PARAMS)
@@ -202,6 +185,8 @@ def fit_linear(name, rows, cats, nums, label, key, split=LINEAR_SPLIT) -> ModelR
     lr = LinearRegression(featuresCol="scaled_features", labelCol=label, regParam=0.0,
                           elasticNetParam=0.0, fitIntercept=True, maxIter=200)
     model = fit_on(lr, scaled, "scaled_features", label)
+    if model.summary.totalIterations >= lr.getMaxIter():
+        raise RuntimeError(f"{name}: the linear fit did not converge in {lr.getMaxIter()} iterations")
     scored = model.transform(scaled)
     scored = scored.drop(*_internal(scored))
     return ModelRun(name, label, PipelineModel([vectors, scaler, model]), layout.names, scored, n_ok, n_bad,

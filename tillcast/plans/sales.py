@@ -7,7 +7,7 @@ year-over-year steps run only on the aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import output_path
@@ -171,13 +171,17 @@ LATE_BUCKETS = (("early", None, 0.0), ("under_1h", 0.0, 1.0), ("1h_6h", 1.0, 6.0
                 ("6h_24h", 6.0, 24.0), ("1d_7d", 24.0, 168.0), ("over_7d", 168.0, None))
 
 
+def _lag_hours() -> Column:
+    """Hours from the sale to its landing, on clocks without a time zone."""
+    lag = F.col("LoadedAt").cast("timestamp_ntz") - event_time(F.col("dateInFormat"), F.col("T"))
+    return lag.cast("interval second").cast("decimal(18,6)").cast("double") / 3600.0
+
+
 def late_pos_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late dated till lines land after the sale, in lag buckets."""
     dated = dated_sales(spark, source_dir).where(
         F.col("dateInFormat").isNotNull() & F.col("T").isNotNull())
-    lag_s = (F.unix_micros(F.col("LoadedAt").cast("timestamp"))
-             - F.unix_micros(event_time(F.col("dateInFormat"), F.col("T")).cast("timestamp"))) / 1e6
-    lag_h = lag_s / 3600.0
+    lag_h = _lag_hours()
     bucket = None
     for name, lo, hi in LATE_BUCKETS:
         cond = F.lit(True)
@@ -200,8 +204,7 @@ def late_lines_by_store(spark: SparkSession, source_dir: str, limit_hours: float
     limit or a fix at the till."""
     dated = dated_sales(spark, source_dir).where(
         F.col("dateInFormat").isNotNull() & F.col("T").isNotNull())
-    lag_h = (F.unix_micros(F.col("LoadedAt").cast("timestamp"))
-             - F.unix_micros(event_time(F.col("dateInFormat"), F.col("T")).cast("timestamp"))) / 3.6e9
+    lag_h = _lag_hours()
     late = lag_h > F.lit(limit_hours)
     return (dated.select("StoreID", lag_h.alias("lag_h"), late.alias("late")).groupBy("StoreID")
             .agg(_lines(), F.count_if("late").alias("late_lines"), F.max("lag_h").alias("max_lag_hours"))

@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+#: Text comes back as it was: outer spaces, quotes and line breaks included.
+EXACT_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "escape": '"', "multiLine": "true"}
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -32,8 +37,8 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
               or f.dataType.typeName() == "vector"]
     if nested:
         raise ValueError(f"CSV cannot hold nested columns: {nested}")
-    df.write.mode("overwrite").option("header", "true").csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", "true").csv(path)
+    df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**EXACT_CSV).csv(path)
 
 
 def write_report_csv(report: DataFrame, path: str, order: Sequence) -> DataFrame:
@@ -41,12 +46,12 @@ def write_report_csv(report: DataFrame, path: str, order: Sequence) -> DataFrame
     ``order``. Only for outputs of bounded size (feature reports): the rows
     meet in one task so that one file holds them in order."""
     (report.coalesce(1).sortWithinPartitions(*order)
-     .write.mode("overwrite").option("header", "true").csv(path))
-    return report.sparkSession.read.schema(report.schema).option("header", "true").csv(path)
+     .write.mode("overwrite").options(**EXACT_CSV).csv(path))
+    return report.sparkSession.read.schema(report.schema).options(**EXACT_CSV).csv(path)
 
 
 def read_report_csv(spark, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read.option("header", "true")
+    reader = spark.read.options(**EXACT_CSV)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 

@@ -2,9 +2,10 @@
 
 Each micro-batch drops lines missing a required value, keeps one line per
 sale key inside the batch (the smallest LoadedAt, ties by Category with
-nulls last, chosen by a map-side-combined minimum), and appends only keys
-the sink table does not hold yet. The sink is the dedup state: a batch that
-is replayed after a failure finds its keys already present and appends
+nulls last, chosen by a map-side-combined minimum), and appends only lines
+that come before what the sink table holds for their key. Reading the table
+takes the first line of each key. The sink is the dedup state: a batch that
+is replayed after a failure finds its lines already present and appends
 nothing, so any batch sizes and any stop and restart points give the same
 table. Progress is kept in the query's checkpoint.
 
@@ -30,7 +31,19 @@ from tillcast.streaming.sources import landing_pattern, read_stream
 
 def _sink_keys(spark: SparkSession, sink_path: str) -> DataFrame | None:
     sink = read_parquet_if_present(spark, sink_path)
-    return sink.select(*POS.key) if sink is not None else None
+    return sink.select(*POS.key, "LoadedAt", "Category") if sink is not None else None
+
+
+def on_same_dates(known: DataFrame, fresh: DataFrame, most: int = 1000) -> DataFrame:
+    """``known`` cut to the date texts of ``fresh``, so that the scan can skip other
+    days. Beyond ``most`` texts the filter would not help and is left out."""
+    dates = [r["Date"] for r in fresh.select("Date").distinct().limit(most + 1).collect()]
+    return known.where(F.col("Date").isin(dates)) if len(dates) <= most else known
+
+
+def read_ingested(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The ingested sales: the first line of each key."""
+    return keep_first(spark.read.parquet(sink_path), POS.key, ("LoadedAt", "Category"))
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
@@ -46,8 +59,12 @@ def start_pos_ingest(lines: DataFrame, sink_path: str, checkpoint_path: str,
         fresh = first_arrivals(batch)
         known = _sink_keys(spark, sink_path)
         if known is not None:
-            dates = [r["Date"] for r in fresh.select("Date").distinct().collect()]
-            fresh = fresh.join(known.where(F.col("Date").isin(dates)), list(POS.key), "left_anti")
+            f, k = fresh.alias("f"), on_same_dates(known, fresh).alias("k")
+            same_key = [F.col(f"f.{c}") == F.col(f"k.{c}") for c in POS.key]
+            not_after = (F.col("k.LoadedAt") < F.col("f.LoadedAt")) | (
+                (F.col("k.LoadedAt") == F.col("f.LoadedAt"))
+                & (F.col("f.Category").isNull() | (F.col("k.Category") <= F.col("f.Category"))))
+            fresh = f.join(k, [*same_key, not_after], "left_anti")
         fresh.sortWithinPartitions("Date").write.mode("append").parquet(sink_path)
 
     writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
@@ -67,7 +84,7 @@ def pos_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         query = start_pos_ingest(read_stream(spark, landing_pattern(source_dir, "pos"), "pos"),
                                  f"{base}/table", f"{base}/checkpoint")
         query.awaitTermination()
-    return spark.read.parquet(f"{base}/table").select(*POS.columns)
+    return read_ingested(spark, f"{base}/table").select(*POS.columns)
 
 
 POS_STREAM_INGEST_SQL = """

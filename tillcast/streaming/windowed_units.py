@@ -32,7 +32,7 @@ def hourly_partials(lines: DataFrame, max_lateness_hours: float = 48.0) -> DataF
     dated = add_calendar(require(lines, POS.required)).where(
         F.col("dateInFormat").isNotNull() & F.col("T").isNotNull())
     ts = event_time(F.col("dateInFormat"), F.col("T"))
-    limit = F.make_dt_interval(F.lit(0), F.lit(int(max_lateness_hours)), F.lit(0), F.lit(0))
+    limit = F.make_dt_interval(secs=F.lit(round(max_lateness_hours * 3600, 6)).cast("decimal(18,6)"))
     late = F.col("LoadedAt") > ts + limit
     return (dated.select("StoreID", "Quantity", F.window(ts, "1 hour").start.alias("window_start"),
                          late.alias("late"))
