@@ -6,8 +6,9 @@ as text; a document of which too little remains is rejected, as is one that fail
 the base rules on length and repeated words.
 
 Copies of one article share all their lines, which makes none of them boilerplate.
-Documents therefore count by their smallest line hash: copies and near-copies mostly
-share it, while pages that have only their frame in common do not.
+Documents that hold a line therefore count by the smallest hash among their other
+lines: copies and near-copies mostly share it, while pages that have only their frame
+in common do not.
 
 Defined cases: null text counts as empty and fails the length rule; null hosts are
 one host; repeated rows get equal verdicts; an empty table gives an empty result.
@@ -70,10 +71,12 @@ def judge_quality(docs: DataFrame, host: str = "source", least_documents: int =
     # The row number is written with the rows, so it stays the same in all later steps.
     measured = saved(measured.withColumn("row", F.monotonically_increasing_id()))
 
-    held = measured.where(F.size("lines") > 0).select(
-        "row", "host", F.array_min("lines").alias("sketch"),
+    held = measured.select(
+        "row", "host", F.slice(F.array_sort("lines"), 1, 2).alias("least"),
         F.explode(F.arrays_zip(F.col("lines").alias("line"), F.col("line_words").alias("words"))).alias("l"))
-    held = held.select("row", "host", "sketch", "l.line", "l.words")
+    other = F.when(F.get("least", F.lit(0)) == F.col("l.line"), F.get("least", F.lit(1))).otherwise(
+        F.get("least", F.lit(0)))
+    held = held.select("row", "host", other.alias("sketch"), "l.line", "l.words")
     sizes = measured.groupBy("host").agg(F.count("*").alias("documents"))
     common = (held.groupBy("host", "line", "sketch").agg(F.lit(1).alias("one"))
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
