@@ -226,12 +226,20 @@ def shard_spans(pieces: DataFrame, length: int) -> DataFrame:
               "docs array<long>, starts array<long>")
 
     def block(rows: list[tuple]) -> Iterator[tuple]:
-        again, leader, offsets = repeated_starts([r[5] for r in rows], length)
+        # Near-copies give many equal pieces: all their strings repeat, and one piece
+        # stands for them in the suffix array.
+        numbers: dict[bytes, int] = {}
+        piece = [numbers.setdefault(r[5], len(numbers)) for r in rows]
+        times = np.bincount(piece)
+        again, leader, offsets = repeated_starts(list(numbers), length)
+        again |= np.repeat(times > 1, np.diff(offsets))
         split: dict[tuple, list] = {}
-        for (anchor, shard, shards, doc_id, start, data), a, b in zip(rows, offsets, offsets[1:]):
+        for (anchor, shard, shards, doc_id, start, data), p in zip(rows, piece):
+            a, b = offsets[p], offsets[p + 1]
             for span in _spans(doc_id, np.flatnonzero(again[a:b]) + start, length):
                 yield *span, None, None, None, None, None
-            if shards > 1:
+            if shards > 1 and times[p]:
+                times[p] = 0
                 for i in np.flatnonzero(leader[a:b]).tolist():
                     digest = hashlib.blake2b(data[i:i + length], digest_size=16).digest()
                     split.setdefault((anchor, zlib.crc32(digest) % shards), []).append((digest, doc_id, start + i))
