@@ -18,12 +18,16 @@ often as they occur; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 import os
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,17 +51,22 @@ class WordIds(dict):
     def __init__(self, definition: str, most: int = 600_000) -> None:
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
+        self.model = self.tokenizer.model
         self.marks = {c: self.encode(bytes([c])) for c in b".,;:!?"}
 
     def encode(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        text = word.decode("utf-8")
+        if word.isalpha() and word.islower():  # nothing to normalise or split: only merges are left
+            ids = [t.id for t in self.model.tokenize(text)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > self.most:
             self.clear()
         plain = word if b"<|" in word else word.lower()
-        if plain[-1] in self.marks and plain[-2:-1].isalpha():
+        if plain and plain[-1] in self.marks and plain[-2:-1].isalpha():
             ids = self[plain[:-1]] + self.marks[plain[-1]]
         elif plain != word:
             ids = self[plain]
@@ -66,6 +75,22 @@ class WordIds(dict):
         self[word] = ids
         return ids
 
+    def texts(self, texts: pa.Array, size: int = 16 << 20) -> Iterator[bytes]:
+        """Token ids of each text. Texts are taken up to ``size`` bytes at a time; in
+        each such run every distinct word is looked up once."""
+        texts = pc.fill_null(texts, "")
+        run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+        for a, b in itertools.pairwise(cuts):
+            words = pc.ascii_split_whitespace(texts.slice(a, b - a))
+            coded = words.flatten().dictionary_encode()
+            distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+            ids = pa.array(map(self.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+            _, ends, data = ids.buffers()
+            ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+            for start, end in itertools.pairwise(ends):
+                yield data[start:end].to_pybytes()
+
 
 @lru_cache(maxsize=1)
 def _words(definition: str) -> WordIds:
@@ -159,9 +184,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2,
     def sequences(batches) -> Iterator[list[Piece]]:
         words, pool = _words(definition.value), Pool(capacity)
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                text = (text.as_py() or "").encode("utf-8", "replace").split()
-                ids = b"".join(map(words.__getitem__, text)) + end
+            for doc, ids in zip(batch.column(0), words.texts(batch.column(1))):
+                ids += end
                 doc, total = doc.as_py(), len(ids) // 4
                 whole = len(ids) // full * full
                 for at in range(0, whole, full):
