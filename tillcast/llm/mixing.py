@@ -48,17 +48,19 @@ def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping
                  flatten: float, epochs: int) -> DataFrame:
     """``share``, the tokens that each leaf (``domain``, ``language``, ``source``, ``tokens``) gives.
 
-    ``weights`` names target weights by level; a node not named weighs its tokens
-    to the power of ``flatten``, which lifts small nodes.
+    ``weights`` names target weights by level; at such a level, a node not named
+    weighs as much as the least of the named ones. At the other levels a node weighs
+    its tokens to the power of ``flatten``, which lifts small nodes.
     """
     out = None
     for i, level in enumerate(LEVELS):
         parent, path = list(LEVELS[:i]), list(LEVELS[:i + 1])
         named = weights.get(level, {})
-        own = F.pow(F.greatest(F.col("tokens"), F.lit(1)).cast("double"), F.lit(flatten))
-        if named:
+        if not named:
+            own = F.pow(F.greatest(F.col("tokens"), F.lit(1)).cast("double"), F.lit(flatten))
+        else:
             table = F.create_map(*[F.lit(x) for pair in named.items() for x in (pair[0], float(pair[1]))])
-            own = F.coalesce(F.try_element_at(table, F.col(level)), own)
+            own = F.coalesce(F.try_element_at(table, F.col(level)), F.lit(float(min(named.values()))))
         nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens")).select(
             *path, own.alias("weight"), (F.col("tokens") * float(epochs)).alias("supply"),
             F.col(level).alias("name"))
@@ -113,7 +115,7 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, floa
     return taken.select("doc", *LEVELS, "tokens", F.explode(F.sequence(F.lit(1), "times")).alias("epoch"))
 
 
-#: Production targets: half the tokens in English, the other languages alike.
+#: Production targets: English three times any other language, named or not.
 LANGUAGE_WEIGHTS = {"language": {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
 
 
