@@ -5,10 +5,8 @@ that many different documents of one host share is boilerplate and does not coun
 as text; a document of which too little remains is rejected, as is one that fails
 the base rules on length and repeated words.
 
-Copies of one article share all their lines, which makes none of them boilerplate.
-Documents that hold a line therefore count by the smallest hash among their other
-lines: copies and near-copies mostly share it, while pages that have only their frame
-in common do not.
+Exact copies of one article share all their lines, which makes none of them
+boilerplate. On each host, documents with equal text therefore count as one.
 
 Defined cases: null text counts as empty and fails the length rule; null hosts are
 one host; repeated rows get equal verdicts; an empty table gives an empty result.
@@ -28,6 +26,10 @@ from tillcast.llm.common import map_rows, read, saved
 DIGITS = re.compile(r"[0-9]+")
 
 
+def text_hash(text: str | None) -> int:
+    return xxhash.xxh64_intdigest((text or "").encode("utf-8", "replace")) - (1 << 63)
+
+
 def text_measures(text: str | None) -> tuple[int, int, int, int, int, list[int], list[int]]:
     """Words, their code points, symbols, repeated lines, words in repeated
     three-word windows, and the hash and word count of each distinct line."""
@@ -42,7 +44,7 @@ def text_measures(text: str | None) -> tuple[int, int, int, int, int, list[int],
             repeated_lines += line in seen
             seen.add(line)
             normal = DIGITS.sub("0", " ".join(line.lower().split()))
-            lines[xxhash.xxh64_intdigest(normal.encode("utf-8", "replace")) - (1 << 63)] += n
+            lines[text_hash(normal)] += n
     windows = list(zip(words, words[1:], words[2:]))
     counts, repeated_words, end = Counter(windows), 0, 0
     if len(counts) < len(windows):
@@ -57,7 +59,7 @@ def judge_quality(docs: DataFrame, host: str = "source", least_documents: int =
                   least_share: float = 0.01, remaining: float = 0.3) -> DataFrame:
     """The measures and verdict of each document.
 
-    A line is boilerplate on a host if more than ``least_documents`` documents and
+    A line is boilerplate on a host if more than ``least_documents`` different documents and
     more than ``least_share`` of the host's documents hold it. A document is kept if
     it passes the base rules and at least ``remaining`` of its words are in other lines.
     """
@@ -65,21 +67,19 @@ def judge_quality(docs: DataFrame, host: str = "source", least_documents: int =
     measured = map_rows(
         docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")),
         ["doc_id", "host", "text"],
-        f"doc_id {kind}, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        f"doc_id {kind}, host string, copy long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, lines array<long>, line_words array<long>",
-        lambda: lambda doc_id, host, text: [(doc_id, host, *text_measures(text))])
+        lambda: lambda doc_id, host, text: [(doc_id, host, text_hash(text), *text_measures(text))])
     # The row number is written with the rows, so it stays the same in all later steps.
     measured = saved(measured.withColumn("row", F.monotonically_increasing_id()))
 
-    held = measured.select(
-        "row", "host", F.slice(F.array_sort("lines"), 1, 2).alias("least"),
-        F.explode(F.arrays_zip(F.col("lines").alias("line"), F.col("line_words").alias("words"))).alias("l"))
-    other = F.when(F.get("least", F.lit(0)) == F.col("l.line"), F.get("least", F.lit(1))).otherwise(
-        F.get("least", F.lit(0)))
-    held = held.select("row", "host", other.alias("sketch"), "l.line", "l.words")
+    held = measured.select("row", "host", F.explode(F.arrays_zip(
+        F.col("lines").alias("line"), F.col("line_words").alias("words"))).alias("l")).select(
+        "row", "host", "l.line", "l.words")
+    firsts = measured.groupBy("host", "copy").agg(F.min("row").alias("row")).select("row")
+    different = measured.select("row", "host", "lines").join(firsts.hint("shuffle_hash"), "row", "left_semi")
     sizes = measured.groupBy("host").agg(F.count("*").alias("documents"))
-    common = (held.groupBy("host", "line", "sketch").agg(F.lit(1).alias("one"))
-              .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
+    common = (different.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
               .join(sizes, "host").where(F.col("n") > least_share * F.col("documents")).select("host", "line"))
     lost = held.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"))
 
