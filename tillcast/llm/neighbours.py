@@ -4,9 +4,9 @@ Each vector is projected on a few dozen random lines, and the projections on eac
 line are sorted. Around a query's own projections, windows open in all sorted
 arrays at once and widen by a fixed factor (virtual rehashing). A vector that lies
 in enough of the windows is verified with the exact cosine; widening stops when
-these make up a given share of the vectors. A share of one in
-ten find over nine in ten of the true neighbours even among vectors without any
-clusters, the hardest case.
+these make up a given share of the different vectors, and many times the neighbours
+asked for, or when no vector is left. A share of one in ten finds over nine in ten of
+the true neighbours even among vectors without any clusters, the hardest case.
 
 Vectors are dealt into blocks of bounded size, and every block of queries meets
 every block of vectors once. Nothing is gathered on the driver.
@@ -38,13 +38,17 @@ class ProjectionIndex:
         values = unit.astype(np.float32) @ self.lines
         self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.sorted = np.sort(values, axis=0).T.copy()
+        # Equal vectors have one number; adding zero gives zeros one sign.
+        self.number, different = pd.factorize(np.array([v.tobytes() for v in unit.astype(np.float32) + 0], object))
+        self.different = len(different)
 
-    def candidates(self, unit: np.ndarray, share: float, collisions: float = 0.8, start: float = 0.6,
+    def candidates(self, unit: np.ndarray, share: float, fewest: int, collisions: float = 0.8, start: float = 0.6,
                    factor: float = 1.25) -> Iterator[np.ndarray]:
         """For each query, the vectors that share at least ``collisions`` of its
-        windows, at the first width that gives ``share`` of the block."""
+        windows, at the first width that gives ``share`` of the block's different
+        vectors and at least ``fewest``, not counting the query; else the whole block."""
         count, size = self.order.shape
-        least, wanted = math.ceil(collisions * count), math.ceil(share * size)
+        least, wanted = math.ceil(collisions * count), max(fewest, math.ceil(share * self.different)) + 1
         for centre in unit.astype(np.float32) @ self.lines:
             half, shared = start, np.zeros(size, np.int64)
             low = high = [np.searchsorted(v, c) for v, c in zip(self.sorted, centre)]
@@ -57,7 +61,8 @@ class ProjectionIndex:
                 shared += np.bincount(np.concatenate(added), minlength=size)
                 low, high = lower, upper
                 found = np.flatnonzero(shared >= least)
-                if len(found) >= wanted or max(low) == 0 and min(high) == size:
+                if (len(found) >= wanted and len(np.unique(self.number[found])) >= wanted
+                        or max(low) == 0 and min(high) == size):
                     yield found
                     break
                 half *= factor
@@ -90,7 +95,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.1
             ids, rows = block.vec_id.to_numpy(), _unit(np.stack(block.v))
             asked = _unit(np.stack(queries.v))
             index = ProjectionIndex(rows, lines, seed)
-            for query, q, found in zip(queries.vec_id, asked, index.candidates(asked, share)):
+            for query, q, found in zip(queries.vec_id, asked, index.candidates(asked, share, 40 * k)):
                 found = found[ids[found] != query]
                 scores = (rows[found] * q).sum(axis=1)
                 best = np.lexsort((ids[found], -scores))[:k]
