@@ -27,7 +27,7 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 
 #: Elements whose content is never text of the page.
-SILENT = set("script style noscript template svg math head title select option button textarea iframe object "
+SILENT = set("script style noscript template svg math title select option button textarea iframe object "
              "canvas audio video".split())
 #: Elements that belong to the line around them; all others end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
@@ -104,7 +104,7 @@ def _place(tag: str, attributes: str, around: tuple[int, bool]) -> tuple[int, bo
     if fixed:
         return around
     marks = set()
-    for name, value in ATTRIBUTE.findall(attributes) if tag not in ("html", "body") else ():
+    for name, value in ATTRIBUTE.findall(attributes) if tag not in ("html", "head", "body") else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or (
                 name == "style" and re.search(r"display\s*:\s*none", value)):
