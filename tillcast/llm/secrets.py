@@ -103,12 +103,14 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     texts = versions.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("blob", F.sha2("text", 256))
     paths = texts.select("doc_id", "blob")
-    unseen = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
+    unseen = paths.groupBy("blob").agg(F.min("doc_id").alias("holder"))
     known = read_parquet_if_present(spark, ledger)
     if known is not None:
         unseen = unseen.join(known.where(F.col("rules") == version), "blob", "left_anti")
     # One holder of each new blob is read; hashing its small side spares sorting the texts.
-    fresh = texts.join(unseen.hint("shuffle_hash"), ["doc_id", "blob"], "left_semi")
+    unseen = unseen.withColumnRenamed("blob", "new_blob").hint("shuffle_hash")
+    fresh = texts.join(unseen, (F.col("blob") == F.col("new_blob")) & F.col("doc_id").eqNullSafe(F.col("holder")),
+                       "left_semi")
     (fresh.select("blob", F.lit(version).alias("rules"), find_secrets(F.col("text"), rules).alias("spans"))
      .write.mode("append").parquet(ledger))
     found = (spark.read.schema(FINDINGS).parquet(ledger)
