@@ -2,8 +2,8 @@
 
 Each stage gets the Spark session, the documents that the stage before kept, and
 the folder of the source tables. All stages but the last return the columns of the
-documents. Null texts count as empty, a repeated row shares the fate of the
-document it repeats, and an empty table passes through every stage.
+documents. Null texts count as empty, a repeated row is a copy like any other, and
+an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -27,10 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-copies."""
-    groups = near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-copies, that with the smallest id."""
+    # Ids may be null or repeated, so rows are told apart by a number written with them.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("least")
+    kept = members.groupBy("component_id").agg(least).select("least._row")
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
