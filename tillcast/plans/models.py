@@ -7,9 +7,13 @@
   project defines it, also sees Quantity itself; a variant leaves it out).
 
 Rows are split by a content hash (``tillcast.functions.splits``), so the
-split does not depend on partitioning. Usable rows are checkpointed once to
-the shared checkpoint folder; fitting, scoring and writing then read that
-copy instead of recomputing cleaning and joins, and survive a lost executor.
+split does not depend on partitioning. The columns that a model needs are
+written once as Parquet; fitting, scoring and writing then read that copy
+instead of recomputing cleaning and joins, and survive a lost executor.
+
+Each job publishes its scored test rows, metrics and feature reports. The
+report queries read what was published last, and train a model only if there
+is none yet or the input files have changed since.
 One-hot layouts are fitted on training rows; an unseen level encodes like
 its column's last level (all zeros).
 """
@@ -26,14 +30,15 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.config import checkpoint_dir, output_path
+from tillcast.config import output_path
 from tillcast.functions.splits import split_label
 from tillcast.operators.cleaning import all_present
 from tillcast.operators.encoding import OneHotLayout, fit_layout, vector_pipeline
 from tillcast.operators.metrics import regression_metrics
 from tillcast.plans.features import (FOREST_SPLIT, LINEAR_SPLIT, POS_CATEGORICALS, POS_KEY, POS_LABEL,
                                      SUPPLY_CATEGORICALS, SUPPLY_KEY, SUPPLY_LABEL, SUPPLY_NUMERICS)
-from tillcast.plans.prepare import enriched_sales, enriched_supply
+from tillcast.plans.prepare import enriched_sales, enriched_supply, input_format
+from tillcast.sources.copies import Copies, input_state
 from tillcast.sources.sinks import read_report_csv, write_csv, write_parquet, write_report_csv
 
 log = logging.getLogger(__name__)
@@ -46,6 +51,8 @@ FOREST_PARAMS = dict(numTrees=20, maxDepth=5, maxBins=32, impurity="variance",
 CATEGORICAL_MIN_LEAF = 30
 TOP_FEATURES = 20
 
+POS_TABLES = ("pos", "store", "locations")
+SUPPLY_TABLES = ("supply_chain", "locations", "product")
 
 
 @dataclass
@@ -67,15 +74,14 @@ class ModelRun:
         return self.scored.where(F.col("split") == "test")
 
 
-def split_usable(rows: DataFrame, required, key, seed: int, share: float) -> tuple[DataFrame, int, int]:
-    """Flag usable rows, assign the split, checkpoint once; return the usable
-    rows and the usable and dropped counts."""
-    checkpoint_dir(rows.sparkSession)
-    flagged = (rows.withColumn("__ok", all_present(rows, required))
-               .withColumn("split", split_label(seed, share, key))
-               .checkpoint(eager=True))
-    counts = flagged.groupBy("__ok").count().collect()
-    by = {r["__ok"]: r["count"] for r in counts}
+def split_usable(rows: DataFrame, required, key, seed: int, share: float, base: str) -> tuple[DataFrame, int, int]:
+    """Flag usable rows, assign the split and write the needed columns below
+    ``base``, replacing the copy of an earlier run; return the usable rows and
+    the usable and dropped counts."""
+    needed = list(dict.fromkeys([*key, *required]))
+    flagged = Copies(rows.sparkSession, f"{base}/rows").replace_table(
+        rows.select(*needed, all_present(rows, required).alias("__ok"), split_label(seed, share, key).alias("split")))
+    by = {r["__ok"]: r["count"] for r in flagged.groupBy("__ok").count().collect()}
     usable, dropped = by.get(True, 0), by.get(False, 0)
     log.info("usable rows %d, dropped for a missing feature or label %d", usable, dropped)
     return flagged.where(F.col("__ok")).drop("__ok"), usable, dropped
@@ -100,11 +106,11 @@ def fit_on(estimator, rows: DataFrame, features: str, label: str):
         fit_rows.unpersist()
 
 
-def fit_onehot_forest(name, rows, cats, nums, label, key, split=FOREST_SPLIT) -> ModelRun:
+def fit_onehot_forest(name, rows, cats, nums, label, key, base, split=FOREST_SPLIT) -> ModelRun:
     """A forest over one-hot slots, with importances per level. MLlib spreads the
     binned matrix over the executors and spills what memory cannot hold."""
     seed, share = split
-    usable, n_ok, n_bad = split_usable(rows, list(cats) + list(nums) + [label], key, seed, share)
+    usable, n_ok, n_bad = split_usable(rows, list(cats) + list(nums) + [label], key, seed, share, base)
     train = usable.where(F.col("split") == "train")
     layout = fit_layout(train, cats, nums)
     vectors = vector_pipeline(layout, train)
@@ -141,11 +147,12 @@ def categorical_forest_pipeline(train: DataFrame, cats, label: str, unknown_leve
 
 
 def fit_pos_forest(spark: SparkSession, source_dir: str, unknown_level: bool = False,
-                   rows: DataFrame | None = None) -> ModelRun:
+                   rows: DataFrame | None = None, name: str = "pos_forest") -> ModelRun:
     seed, share = FOREST_SPLIT
     rows = rows if rows is not None else enriched_sales(spark, source_dir)
     usable, n_ok, n_bad = split_usable(rows,
-                                       list(POS_CATEGORICALS) + [POS_LABEL], POS_KEY, seed, share)
+                                       list(POS_CATEGORICALS) + [POS_LABEL], POS_KEY, seed, share,
+                                       output_path(spark, source_dir, f"models/{name}"))
     train = usable.where(F.col("split") == "train")
     if unknown_level:
         pipeline = categorical_forest_pipeline(train, POS_CATEGORICALS, POS_LABEL, True)
@@ -166,14 +173,14 @@ def fit_pos_forest(spark: SparkSession, source_dir: str, unknown_level: bool = F
         pipeline = PipelineModel([as_text, indexer, assembler, model])
     scored = pipeline.transform(usable)
     scored = scored.drop(*_internal(scored))
-    return ModelRun("pos_forest", POS_LABEL, pipeline, list(POS_CATEGORICALS), scored, n_ok, n_bad,
+    return ModelRun(name, POS_LABEL, pipeline, list(POS_CATEGORICALS), scored, n_ok, n_bad,
                     {"forest": pipeline.stages[-1]})
 
 
-def fit_linear(name, rows, cats, nums, label, key, split=LINEAR_SPLIT) -> ModelRun:
+def fit_linear(name, rows, cats, nums, label, key, base, split=LINEAR_SPLIT) -> ModelRun:
     seed, share = split
     required = list(dict.fromkeys(list(cats) + list(nums) + [label]))
-    usable, n_ok, n_bad = split_usable(rows, required, key, seed, share)
+    usable, n_ok, n_bad = split_usable(rows, required, key, seed, share, base)
     train = usable.where(F.col("split") == "train")
     layout = fit_layout(train, cats, nums)
     vectors = vector_pipeline(layout, train)
@@ -196,20 +203,21 @@ def fit_linear(name, rows, cats, nums, label, key, split=LINEAR_SPLIT) -> ModelR
 def fit_inventory_forest(spark, source_dir, rows: DataFrame | None = None) -> ModelRun:
     rows = rows if rows is not None else enriched_supply(spark, source_dir)
     return fit_onehot_forest("inventory_forest", rows, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS,
-                             SUPPLY_LABEL, SUPPLY_KEY)
+                             SUPPLY_LABEL, SUPPLY_KEY, output_path(spark, source_dir, "models/inventory_forest"))
 
 
 def fit_inventory_linear(spark, source_dir, rows: DataFrame | None = None) -> ModelRun:
     rows = rows if rows is not None else enriched_supply(spark, source_dir)
     return fit_linear("inventory_linear", rows, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS, SUPPLY_LABEL,
-                      SUPPLY_KEY)
+                      SUPPLY_KEY, output_path(spark, source_dir, "models/inventory_linear"))
 
 
 def fit_pos_linear(spark, source_dir, label_as_feature: bool = True, rows: DataFrame | None = None) -> ModelRun:
     nums = [POS_LABEL] if label_as_feature else []
     name = "pos_linear" if label_as_feature else "pos_linear_no_label"
     rows = rows if rows is not None else enriched_sales(spark, source_dir)
-    return fit_linear(name, rows, POS_CATEGORICALS, nums, POS_LABEL, POS_KEY)
+    return fit_linear(name, rows, POS_CATEGORICALS, nums, POS_LABEL, POS_KEY,
+                      output_path(spark, source_dir, f"models/{name}"))
 
 
 # Reports drawn from a fitted model. Their size is the number of slots, which
@@ -242,80 +250,100 @@ def parameters(run: ModelRun) -> DataFrame:
         "intercept double, coefficients array<double>")
 
 
-def publish(run: ModelRun, spark: SparkSession, source_dir: str) -> dict[str, str]:
-    """Write the run's outputs: forests write scored test rows (Parquet) and
-    their top features (one CSV); linear models write all weights (one CSV)."""
-    base = output_path(spark, source_dir, f"models/{run.name}")
-    paths = {}
-    if "forest" in run.extras:
-        paths["predictions"] = f"{base}/test_predictions"
-        write_parquet(run.test_rows(), paths["predictions"])
-        paths["top_features"] = f"{base}/top_features_csv"
-        write_report_csv(top_importances(run), paths["top_features"], [F.col("score").desc(), "idx"])
-    if "linear" in run.extras:
-        paths["weights"] = f"{base}/weights_csv"
-        write_report_csv(weights(run), paths["weights"], ["rank"])
-    write_parquet(run.metrics().withColumn("dropped_rows", F.lit(run.dropped_rows).cast("bigint")),
-                  f"{base}/metrics")
-    return paths
+def publish(run: ModelRun, spark: SparkSession, source_dir: str, inputs: str = "") -> str:
+    """Write the run's outputs and return their folder: forests write scored test
+    rows, all importances and their top features (one CSV); linear models write
+    their parameters and all weights (one CSV); all write their metrics.
+    ``inputs`` tells which state of the input files the run has seen."""
+    def write(folder: str) -> None:
+        if "forest" in run.extras:
+            write_parquet(run.test_rows().drop("features"), f"{folder}/test_predictions")
+            write_parquet(importances(run), f"{folder}/importances")
+            write_report_csv(top_importances(run), f"{folder}/top_features_csv", [F.col("score").desc(), "idx"])
+        if "linear" in run.extras:
+            write_parquet(parameters(run), f"{folder}/parameters")
+            write_report_csv(weights(run), f"{folder}/weights_csv", ["rank"])
+        write_parquet(run.metrics().withColumn("dropped_rows", F.lit(run.dropped_rows).cast("bigint")),
+                      f"{folder}/metrics")
+
+    return Copies(spark, output_path(spark, source_dir, f"models/{run.name}/reports")).replace(write, inputs)
+
+
+def train(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Fit the named model and publish its outputs; their folder."""
+    tables, fit = TRAINED[name]
+    inputs = input_state(spark, source_dir, tables, input_format(spark))
+    return publish(fit(spark, source_dir), spark, source_dir, inputs)
+
+
+def reports(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Folder of the named model's published outputs. A model is trained only if
+    none has been published from the input files as they are."""
+    copies = Copies(spark, output_path(spark, source_dir, f"models/{name}/reports"))
+    inputs = input_state(spark, source_dir, TRAINED[name][0], input_format(spark))
+    return copies.current(inputs) or train(spark, source_dir, name)
+
+
+#: Each model's input tables and how it is fitted.
+TRAINED = {
+    "pos_forest": (POS_TABLES, fit_pos_forest),
+    "inventory_forest": (SUPPLY_TABLES, fit_inventory_forest),
+    "pos_linear": (POS_TABLES, fit_pos_linear),
+    "pos_linear_no_label": (POS_TABLES, lambda spark, source_dir: fit_pos_linear(spark, source_dir, False)),
+    "inventory_linear": (SUPPLY_TABLES, fit_inventory_linear),
+}
+
+
+def _metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/metrics").select("split", "n", "r2", "mae", "rmse")
 
 
 def pos_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units per till line from twelve categories with a regression forest:
     errors per split; scored test rows and top features are written."""
-    run = fit_pos_forest(spark, source_dir)
-    publish(run, spark, source_dir)
-    return run.metrics()
+    return _metrics(spark, train(spark, source_dir, "pos_forest"))
 
 
 def inventory_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold per supply record with a regression forest: errors per split;
     scored test rows and top features are written."""
-    run = fit_inventory_forest(spark, source_dir)
-    publish(run, spark, source_dir)
-    return run.metrics()
+    return _metrics(spark, train(spark, source_dir, "inventory_forest"))
 
 
 def pos_linear(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least squares of units per line on the POS categories and Quantity:
     R2 and MAE per split; all weights are written."""
-    run = fit_pos_linear(spark, source_dir, label_as_feature=True)
-    publish(run, spark, source_dir)
-    return run.metrics(rmse=False)
+    return _metrics(spark, train(spark, source_dir, "pos_linear")).drop("rmse")
 
 
 def pos_linear_no_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """The POS least-squares model without Quantity among its features."""
-    run = fit_pos_linear(spark, source_dir, label_as_feature=False)
-    publish(run, spark, source_dir)
-    return run.metrics()
+    return _metrics(spark, train(spark, source_dir, "pos_linear_no_label"))
 
 
 def inventory_linear(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least squares of units sold on supply categories, costs and volumes."""
-    run = fit_inventory_linear(spark, source_dir)
-    publish(run, spark, source_dir)
-    return run.metrics()
+    return _metrics(spark, train(spark, source_dir, "inventory_linear"))
 
 
 def forest_feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every slot of the supply forest with its share of impurity reduction."""
-    return importances(fit_inventory_forest(spark, source_dir))
+    return spark.read.parquet(f"{reports(spark, source_dir, 'inventory_forest')}/importances")
 
 
 def linear_feature_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every slot of the supply linear model with its weight and rank."""
-    return weights(fit_inventory_linear(spark, source_dir))
+    return read_report_csv(spark, f"{reports(spark, source_dir, 'inventory_linear')}/weights_csv", WEIGHT_REPORT_SCHEMA)
 
 
 def linear_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Intercept and coefficient vector of the supply linear model."""
-    return parameters(fit_inventory_linear(spark, source_dir))
+    return spark.read.parquet(f"{reports(spark, source_dir, 'inventory_linear')}/parameters")
 
 
 def forecast_error_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """The POS forest's test error per region."""
-    test = fit_pos_forest(spark, source_dir).test_rows()
+    test = read_predictions(spark, source_dir)
     e = F.col("prediction") - F.col(POS_LABEL)
     return test.groupBy("Region").agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"),
                                       F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(e).alias("bias"))
@@ -324,7 +352,7 @@ def forecast_error_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 def supply_error_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The supply forest's test error per supply category: where units-sold
     forecasts along the supply chain are weakest."""
-    test = fit_inventory_forest(spark, source_dir).test_rows()
+    test = spark.read.parquet(f"{reports(spark, source_dir, 'inventory_forest')}/test_predictions")
     e = F.col("prediction") - F.col(SUPPLY_LABEL)
     return test.groupBy("Category").agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"),
                                         F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(e).alias("bias"))
@@ -336,17 +364,14 @@ EXPORT_COLUMNS = ["Category", "StoreID", "SupplierID", "LocationID", "Region", "
 
 def export_predictions_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The supply forest's test predictions with identifying columns, as CSV."""
-    run = fit_inventory_forest(spark, source_dir)
+    test = spark.read.parquet(f"{reports(spark, source_dir, 'inventory_forest')}/test_predictions")
     path = output_path(spark, source_dir, "models/inventory_forest/test_predictions_csv")
-    return write_csv(run.test_rows().select(*EXPORT_COLUMNS), path)
+    return write_csv(test.select(*EXPORT_COLUMNS), path)
 
 
 def read_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Saved POS forest test predictions, read back for review (flat columns)."""
-    run = fit_pos_forest(spark, source_dir)
-    paths = publish(run, spark, source_dir)
-    saved = spark.read.parquet(paths["predictions"])
-    return saved.select(*[c for c in saved.columns if c != "features"])
+    """Saved POS forest test predictions, read back for review."""
+    return spark.read.parquet(f"{reports(spark, source_dir, 'pos_forest')}/test_predictions")
 
 
 WEIGHT_REPORT_SCHEMA = "idx int, name string, weight double, rank int"
@@ -366,14 +391,12 @@ def chart_series(spark: SparkSession, report_path: str, schema: str, value: str,
 def weight_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """(name, weight) pairs behind the POS linear weight chart, re-read from
     the saved report, without the label's own weight."""
-    run = fit_pos_linear(spark, source_dir, label_as_feature=True)
-    paths = publish(run, spark, source_dir)
-    return chart_series(spark, paths["weights"], WEIGHT_REPORT_SCHEMA, "weight", exclude=(POS_LABEL,))
+    saved = reports(spark, source_dir, "pos_linear")
+    return chart_series(spark, f"{saved}/weights_csv", WEIGHT_REPORT_SCHEMA, "weight", exclude=(POS_LABEL,))
 
 
 def importance_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """(name, score) pairs behind the supply forest importance chart, re-read
     from the saved top-20 report."""
-    run = fit_inventory_forest(spark, source_dir)
-    paths = publish(run, spark, source_dir)
-    return chart_series(spark, paths["top_features"], IMPORTANCE_REPORT_SCHEMA, "score")
+    saved = reports(spark, source_dir, "inventory_forest")
+    return chart_series(spark, f"{saved}/top_features_csv", IMPORTANCE_REPORT_SCHEMA, "score")

@@ -18,7 +18,7 @@ from tillcast.operators.cleaning import clean
 from tillcast.operators.enrich import enrich_sales, enrich_supply
 from tillcast.operators.joins import fits_broadcast
 from tillcast.sources.tables import read_input
-from tillcast.specs import INPUTS
+from tillcast.specs import ALL_TABLES
 
 
 def input_format(spark: SparkSession) -> str:
@@ -33,7 +33,7 @@ def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return clean(raw(spark, source_dir, name), INPUTS[name])
+    return clean(raw(spark, source_dir, name), ALL_TABLES[name])
 
 
 def dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,17 +42,17 @@ def dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     removes rows, so the raw count (read from Parquet footers, no data scan)
     bounds the cleaned size; a larger dimension is joined by shuffle."""
     source = raw(spark, source_dir, name)
-    dim = clean(source, INPUTS[name])
+    dim = clean(source, ALL_TABLES[name])
     return F.broadcast(dim) if fits_broadcast(source) else dim
 
 
-def dated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def dated_sales(spark: SparkSession, source_dir: str, table: str = "pos") -> DataFrame:
     """Cleaned till lines with the ten calendar columns."""
-    return add_calendar(cleaned(spark, source_dir, "pos"))
+    return add_calendar(cleaned(spark, source_dir, table))
 
 
-def enriched_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enrich_sales(dated_sales(spark, source_dir), dimension(spark, source_dir, "store"),
+def enriched_sales(spark: SparkSession, source_dir: str, table: str = "pos") -> DataFrame:
+    return enrich_sales(dated_sales(spark, source_dir, table), dimension(spark, source_dir, "store"),
                         dimension(spark, source_dir, "locations"), dims_sized=True)
 
 

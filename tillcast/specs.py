@@ -8,7 +8,7 @@ cleaning, loading and counting code is shared and reads only these specs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -42,6 +42,9 @@ POS = TableSpec(
     keep_order=("Category", "LoadedAt"),
 )
 
+#: Till lines uploaded after the forecast requests, for comparing forecasts with sales.
+LATER_POS = replace(POS, name="later_pos")
+
 INVENTORY = TableSpec(
     "inventory",
     _schema(("SKU", S), ("ProductName", S), ("StoreID", L), ("SupplierID", L)),
@@ -90,4 +93,4 @@ FORECAST_REQUESTS = TableSpec(
 )
 
 INPUTS = {s.name: s for s in (POS, INVENTORY, SUPPLY_CHAIN, PRODUCT, STORE, LOCATIONS)}
-ALL_TABLES = dict(INPUTS, forecast_requests=FORECAST_REQUESTS)
+ALL_TABLES = dict(INPUTS, later_pos=LATER_POS, forecast_requests=FORECAST_REQUESTS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.config import output_path
-from tillcast.plans.serving import FORECAST_COLUMNS, request_features, score_requests, train_and_save_forecaster
+from tillcast.plans.serving import FORECAST_COLUMNS, request_features, saved_forecaster, score_requests
 from tillcast.streaming.sources import landing_pattern, read_stream
 
 
@@ -29,9 +29,13 @@ def start_forecast_scoring(spark: SparkSession, source_dir: str, requests: DataF
 
 
 def forecast_stream_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score the request stream with the saved POS forecaster; return the sink."""
+    """Score the request stream with the saved POS forecaster; return the sink.
+
+    A restart goes on with the model as saved, so all requests of a stream are
+    scored alike until someone saves another; one is trained only if there is none.
+    """
     base = output_path(spark, source_dir, "stream/forecast_scoring")
-    model_path = train_and_save_forecaster(spark, source_dir)
+    model_path = saved_forecaster(spark, source_dir, any_age=True)
     requests = read_stream(spark, landing_pattern(source_dir, "forecast_requests"), "forecast_requests")
     start_forecast_scoring(spark, source_dir, requests, model_path, f"{base}/table",
                            f"{base}/checkpoint").awaitTermination()
