@@ -127,15 +127,18 @@ def fit_layout(train: DataFrame, cols: Sequence[str], numerics: Sequence[str] =
     return OneHotLayout(list(cols), labels, list(numerics))
 
 
-def vector_pipeline(layout: OneHotLayout, train: DataFrame, output: str = "features") -> PipelineModel:
+def vector_pipeline(layout: OneHotLayout, train: DataFrame, output: str = "features",
+                    unknown_level: bool = False) -> PipelineModel:
     """A fitted pipeline of built-in stages that maps rows to the layout's
     sparse vectors.
 
     Known levels are looked up in the layout's label lists; an unseen or
     null level gets the last level's index, so it encodes as an all-zero
-    block, like the last level.
+    block, like the last level. With ``unknown_level`` the last level has a
+    slot as well, and only unseen and null levels encode as zeros.
     """
-    encoded = layout.encoded
+    encoded = layout.encoded if not unknown_level else [(c, lv) for c, lv in zip(layout.columns, layout.labels) if lv]
+    spare = 0 if unknown_level else 1
     stages = []
     vec_cols = []
     if encoded:
@@ -146,9 +149,12 @@ def vector_pipeline(layout: OneHotLayout, train: DataFrame, output: str = "featu
             [lv for _, lv in encoded], inputCols=[f"__txt_{c}" for c in cols],
             outputCols=[f"__raw_{c}" for c in cols], handleInvalid="keep")
         clip = SQLTransformer(statement="SELECT *, " + ", ".join(
-            f"LEAST(`__raw_{c}`, {float(len(lv) - 1)}) AS `__idx_{c}`" for c, lv in encoded)
+            f"LEAST(`__raw_{c}`, {float(len(lv) - spare)}) AS `__idx_{c}`" for c, lv in encoded)
             + " FROM __THIS__")
-        staged = clip.transform(indexer.transform(as_text.transform(train)))
+        rows = train.select(*cols)
+        if unknown_level:  # a row of nulls shows the encoder the unknown level of every column
+            rows = rows.unionByName(rows.sparkSession.createDataFrame([(None,) * len(cols)], rows.schema.simpleString()[7:-1]))
+        staged = clip.transform(indexer.transform(as_text.transform(rows)))
         encoder = OneHotEncoder(inputCols=[f"__idx_{c}" for c in cols],
                                 outputCols=[f"__vec_{c}" for c in cols], dropLast=True).fit(staged)
         stages = [as_text, indexer, clip, encoder]

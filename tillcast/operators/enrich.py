@@ -39,6 +39,19 @@ def enrich_supply(supply: DataFrame, locations: DataFrame, product: DataFrame,
     return _join(with_place, product.drop("Category"), "SKU", dims_sized)
 
 
+def first_places(locations: DataFrame) -> DataFrame:
+    """One row per LocationID: the place of the smallest Location text when an id
+    names several."""
+    return (locations.where(F.col("LocationID").isNotNull()).groupBy("LocationID")
+            .agg(F.min(F.struct("Location", "Region", "State", "Zip")).alias("p"))
+            .select("LocationID", "p.Location", "p.Region", "p.State", "p.Zip"))
+
+
+def first_names(product: DataFrame) -> DataFrame:
+    """One row per SKU with its smallest ProductName."""
+    return product.groupBy("SKU").agg(F.min("ProductName").alias("ProductName"))
+
+
 def store_places(store: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per cleaned StoreID: its smallest LocationID (then smallest
     Address) and that place's Location, Region, State and Zip (the smallest
@@ -46,10 +59,7 @@ def store_places(store: DataFrame, locations: DataFrame) -> DataFrame:
     first_store = (store.groupBy("StoreID")
                    .agg(F.min(F.struct("LocationID", "Address")).alias("s"))
                    .select("StoreID", F.col("s.LocationID").alias("LocationID")))
-    first_place = (locations.where(F.col("LocationID").isNotNull()).groupBy("LocationID")
-                   .agg(F.min(F.struct("Location", "Region", "State", "Zip")).alias("p"))
-                   .select("LocationID", "p.Location", "p.Region", "p.State", "p.Zip"))
-    return first_store.join(bounded(first_place), "LocationID", "left")
+    return first_store.join(bounded(first_places(locations)), "LocationID", "left")
 
 
 def enrich_requests(requests: DataFrame, store: DataFrame, locations: DataFrame) -> DataFrame:
