@@ -2,6 +2,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillcast.operators.metrics import regression_metrics
 from tillcast.operators.quantiles import group_median
@@ -34,3 +35,13 @@ def test_group_median_matches_brute_force_with_hot_group(spark):
     assert set(got) == set(groups)
     for g, vals in groups.items():
         assert got[g] == pytest.approx(statistics.median(vals)), g
+
+
+def test_rows_are_numbered_across_partitions(spark):
+    from tillcast.operators.ranking import numbered
+    rows = [("a" if i % 5 else "b", i * 7919 % 1000) for i in range(1000)]
+    got = numbered(spark.createDataFrame(rows, "g string, v int").repartition(9), "g", [F.col("v").desc()], "at").collect()
+    for group in "ab":
+        values = sorted((v for g, v in rows if g == group), reverse=True)
+        assert [r["v"] for r in sorted((r for r in got if r["g"] == group), key=lambda r: r["at"])] == values
+        assert sorted(r["at"] for r in got if r["g"] == group) == list(range(len(values)))

@@ -23,20 +23,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.joins import bounded
+from tillcast.operators.ranking import numbered
 
 
 def level_text(c: str) -> F.Column:
     return F.col(c).cast("string")
 
 
-def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, level, n, idx) for every non-null level of ``cols``."""
+def _counted(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, level, n) for every non-null level of ``cols``."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), level_text(c).alias("level"))
                                 for c in cols])).alias("p")
-    counted = (df.select(pairs).select("p.column_name", "p.level").where(F.col("level").isNotNull())
-               .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("level").asc())
-    return counted.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    return (df.select(pairs).select("p.column_name", "p.level").where(F.col("level").isNotNull())
+            .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n")))
+
+
+def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, level, n, idx) for every non-null level of ``cols``."""
+    return numbered(_counted(df, cols), "column_name", [F.col("n").desc(), F.col("level").asc()], "idx")
 
 
 def _positions(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -121,8 +125,8 @@ def fit_layout(train: DataFrame, cols: Sequence[str], numerics: Sequence[str] =
     # any fitted indexer; they are fetched as rows, never gathered into one
     # array inside a task.
     found: dict[str, list[tuple[int, str]]] = {}
-    for r in level_counts(train, cols).select("column_name", "idx", "level").toLocalIterator():
-        found.setdefault(r["column_name"], []).append((r["idx"], r["level"]))
+    for r in _counted(train, cols).toLocalIterator():
+        found.setdefault(r["column_name"], []).append((-r["n"], r["level"]))
     labels = [[lv for _, lv in sorted(found.get(c, []))] for c in cols]
     return OneHotLayout(list(cols), labels, list(numerics))
 

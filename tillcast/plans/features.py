@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.config import checkpoint_dir
+from tillcast.config import checkpoint_dir, output_path
 from tillcast.functions.splits import split_label
 from tillcast.operators.cleaning import require
 from tillcast.operators.encoding import (fit_layout, level_counts, slot_layout, sparse_entries,
@@ -16,6 +16,7 @@ from tillcast.operators.encoding import (fit_layout, level_counts, slot_layout,
 from tillcast.operators.joins import bounded
 from tillcast.operators.metrics import regression_metrics
 from tillcast.plans.prepare import enriched_sales, enriched_supply, with_prepared
+from tillcast.sources.copies import Copies
 
 SUPPLY_CATEGORICALS = ("Category", "StoreID", "SupplierID", "LocationID", "Region", "State", "Zip",
                        "ProductName")
@@ -75,20 +76,27 @@ def fixed_layout(rows: DataFrame, cols, numerics=()) -> DataFrame:
     return slot_layout(level_counts(rows, cols), cols, numerics).checkpoint(eager=True)
 
 
+def _written(rows: DataFrame, columns, path: str) -> DataFrame:
+    """The ``columns`` of ``rows``, prepared once: levels and entries are then read
+    from the written copy."""
+    return Copies(rows.sparkSession, path).replace_table(rows.select(*dict.fromkeys(columns)))
+
+
 def encode_supply_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-zero entries of every usable supply record's feature vector."""
-    rows = supply_feature_rows(spark, source_dir)
+    carried = ["SKU", "StoreID", "SupplierID", "LocationID", "ProductName"]
+    rows = _written(supply_feature_rows(spark, source_dir), [*carried, *SUPPLY_CATEGORICALS, *SUPPLY_NUMERICS],
+                    output_path(spark, source_dir, "features/supply"))
     layout = fixed_layout(rows, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS)
-    return sparse_entries(rows, layout, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS,
-                          ["SKU", "StoreID", "SupplierID", "LocationID", "ProductName"])
+    return sparse_entries(rows, layout, SUPPLY_CATEGORICALS, SUPPLY_NUMERICS, carried)
 
 
 def encode_pos_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-zero one-hot entries of every usable enriched sale."""
-    rows = pos_feature_rows(spark, source_dir)
-    layout = fixed_layout(rows, POS_CATEGORICALS)
-    return sparse_entries(rows, layout, POS_CATEGORICALS, (),
-                          ["StoreID", "SKU", "Quantity", "Date", "Time", "LocationID", "Address"])
+    carried = ["StoreID", "SKU", "Quantity", "Date", "Time", "LocationID", "Address"]
+    rows = _written(pos_feature_rows(spark, source_dir), [*carried, *POS_CATEGORICALS],
+                    output_path(spark, source_dir, "features/pos"))
+    return sparse_entries(rows, fixed_layout(rows, POS_CATEGORICALS), POS_CATEGORICALS, (), carried)
 
 
 def split_train_test(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,24 +132,17 @@ def scale_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def naive_forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Errors of forecasting each line by its category's training mean.
-
-    The fitted model is one mean per receipt category plus the overall mean
-    (one grouped pass with a rollup); it is small and is applied as a map
-    lookup inside the scoring projection, with no join.
-    """
+    """Errors of forecasting each line by its category's training mean; a category
+    without training lines gets the mean of all."""
     seed, share = FOREST_SPLIT
     rows = (require(enriched_sales(spark, source_dir), [POS_LABEL])
-            .withColumn("split", split_label(seed, share, POS_KEY)))
-    fitted = (rows.where(F.col("split") == "train").rollup("Category")
-              .agg(F.avg(POS_LABEL).alias("mean"), F.grouping_id().alias("gid")).collect())
-    overall = next((r["mean"] for r in fitted if r["gid"] == 1), None)
-    null_mean = next((r["mean"] for r in fitted if r["gid"] == 0 and r["Category"] is None), None)
-    means = {r["Category"]: r["mean"] for r in fitted if r["gid"] == 0 and r["Category"] is not None}
-    lookup = F.create_map(*[F.lit(x) for kv in means.items() for x in kv]) if means else None
-    by_category = lookup[F.col("Category")] if lookup is not None else F.lit(None).cast("double")
-    known = F.when(F.col("Category").isNull(), F.lit(null_mean).cast("double")).otherwise(by_category)
-    scored = rows.select("split", POS_LABEL, F.coalesce(known, F.lit(overall).cast("double")).alias("prediction"))
+            .select("Category", POS_LABEL, split_label(seed, share, POS_KEY).alias("split")))
+    train = rows.where(F.col("split") == "train").groupBy("Category").agg(
+        F.sum(POS_LABEL).alias("units"), F.count("*").alias("lines"))
+    means = train.select(F.col("Category").alias("known"), (F.col("units") / F.col("lines")).alias("mean"))
+    overall = train.agg((F.sum("units") / F.sum("lines")).alias("overall")).first()["overall"]
+    scored = rows.join(bounded(means), F.col("Category").eqNullSafe(F.col("known")), "left").select(
+        "split", POS_LABEL, F.coalesce("mean", F.lit(overall).cast("double")).alias("prediction"))
     return regression_metrics(scored, POS_LABEL)
 
 
