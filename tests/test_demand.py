@@ -1,5 +1,8 @@
 """Forecasts for stores and buyers: laws on the given tables, and small tables worked by hand."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,9 +66,37 @@ def test_replenishment_by_hand(spark):
                    (2, "C"): (1, 1.0, 0, 1.0, [])}
 
 
-def test_saved_forecasts_feed_both_reports(spark, sf001):
+def test_transfers_meet_all_needs_that_can_be_met(spark):
+    rng = random.Random(13)
+    rows = [(s, k, rng.choice([0.0, rng.random() * 30]), rng.choice([0, rng.randrange(40)])) for k in "abcdefgh" for s in range(rng.randint(1, 12))]
+    got = demand.plan_transfers(spark.createDataFrame(rows, "StoreID bigint, SKU string, forecast_units double, unsold_units bigint")).collect()
+    assert got and all(r["units"] >= 1 and r["from_store"] != r["to_store"] for r in got)
+    for sku in "abcdefgh":
+        spare = {s: min(max(math.floor(u - f), 0), u) for s, k, f, u in rows if k == sku}
+        missing = {s: max(math.ceil(f - u), 0) for s, k, f, u in rows if k == sku}
+        moves = [r for r in got if r["SKU"] == sku]
+        for store in spare:
+            assert sum(r["units"] for r in moves if r["from_store"] == store) <= spare[store]
+            assert sum(r["units"] for r in moves if r["to_store"] == store) <= missing[store]
+        assert sum(r["units"] for r in moves) == min(sum(spare.values()), sum(missing.values()))
+        assert not moves or len(moves) < len({r["from_store"] for r in moves} | {r["to_store"] for r in moves})
+        assert len({(r["from_store"], r["to_store"]) for r in moves}) == len(moves)
+
+
+def test_outage_impact_by_hand(spark):
+    inventory = spark.createDataFrame([(1, "A", 7), (1, "A", 7), (2, "A", 7), (2, "A", 8), (1, "B", 8), (2, "C", 9), (3, "C", 9), (2, "A", 6)],
+                                      "StoreID bigint, SKU string, SupplierID bigint")
+    forecasts = spark.createDataFrame([(1, "A", 2.0), (1, "A", 1.5), (2, "A", 9.0), (3, "C", 4.0), (5, "Z", 1.0)],
+                                      "StoreID bigint, SKU string, prediction double")
+    got = {tuple(r) for r in demand.outage_impact(forecasts, inventory).collect()}
+    assert got == {(6, 1, 0, 0, 0, 0, 0.0), (7, 2, 1, 1, 0, 2, 3.5), (8, 2, 1, 1, 1, 0, 0.0), (9, 2, 2, 2, 2, 1, 4.0)}
+
+
+def test_saved_forecasts_feed_the_reports(spark, sf001):
     requests = spark.read.parquet(f"{sf001}/forecast_requests.parquet")
     assert demand.forecast_vs_actual(spark, sf001).agg(F.sum("requests")).first()[0] == requests.count()
     plan = demand.replenishment_plan(spark, sf001)
     assert plan.agg(F.sum("requests")).first()[0] == requests.count()
     assert plan.count() == requests.select("StoreID", "SKU").distinct().count()
+    assert demand.stock_transfer_plan(spark, sf001).where("units < 1").count() == 0
+    assert demand.supplier_outage_impact(spark, sf001).count() == cleaned(spark, sf001, "inventory").select("SupplierID").distinct().count()

@@ -64,6 +64,20 @@ def test_incremental_rollup_any_order_and_rerun(spark, sf001, scratch_dir):
     assert canon(update_daily_rollup(lines, f"{scratch_dir}/a").collect()) == want
 
 
+def test_a_late_line_rewrites_one_month(spark, sf001, scratch_dir):
+    import os
+    lines, state = raw(spark, sf001, "pos"), f"{scratch_dir}/a"
+    before = {tuple(r)[:3]: tuple(r)[3:] for r in update_daily_rollup(lines, state).collect()}
+    runs = set(os.listdir(f"{state}/rollup"))
+    # A made-up line of a past month that lands after all others.
+    late = spark.createDataFrame([(1, "SKU-late", "Dairy", 3, "2022-05-06", "08:00")],
+                                 "StoreID bigint, SKU string, Category string, Quantity int, Date string, Time string")
+    after = update_daily_rollup(lines.unionByName(late.withColumn("LoadedAt", F.lit("2024-02-01 10:00:00").cast("timestamp_ntz"))), state)
+    new, = set(os.listdir(f"{state}/rollup")) - runs
+    assert [d for d in os.listdir(f"{state}/rollup/{new}") if d.startswith("month=")] == ["month=2022-05"]
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in after.collect()} == before | {(1, "SKU-late", "2022-05-06"): (1, 3)}
+
+
 def test_forecast_stream_neither_skips_nor_repeats(spark, sf001, scratch_dir):
     import shutil
     from pyspark.ml import PipelineModel

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import output_path
@@ -101,18 +101,27 @@ def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
                               dated_sales(spark, source_dir, "later_pos"))
 
 
-def plan_replenishment(forecasts: DataFrame, supply: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Forecast demand per store and product less what is left of its supply, with
-    the suppliers that the stocking list names for it."""
+def demand_and_stock(forecasts: DataFrame, supply: DataFrame) -> DataFrame:
+    """Per store and product: requests, forecast units and units of its supply that are
+    not sold yet, each 0 without records."""
     key = ["StoreID", "SKU"]
     demand = forecasts.groupBy(*key).agg(F.count("*").alias("requests"), F.sum("prediction").alias("forecast_units"))
     left = supply.groupBy(*key).agg(
         F.sum(F.col("ProductionVolumes").cast("bigint") - F.col("NumberOfProductsSold")).alias("left"))
+    return demand.join(left, key, "full").select(
+        *key, F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("forecast_units", F.lit(0.0)).alias("forecast_units"),
+        F.greatest(F.coalesce("left", F.lit(0)), F.lit(0)).cast("bigint").alias("unsold_units"))
+
+
+def plan_replenishment(forecasts: DataFrame, supply: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Forecast demand per requested store and product less what is left of its
+    supply, with the suppliers that the stocking list names for it."""
+    key = ["StoreID", "SKU"]
     suppliers = inventory.groupBy(*key).agg(F.sort_array(F.collect_set("SupplierID")).alias("listed"))
-    unsold = F.greatest(F.coalesce("left", F.lit(0)), F.lit(0)).cast("bigint")
-    return (demand.join(left, key, "left").join(suppliers, key, "left")
-            .select(*key, "requests", "forecast_units", unsold.alias("unsold_units"),
-                    F.greatest(F.col("forecast_units") - unsold, F.lit(0.0)).alias("shortfall"),
+    return (demand_and_stock(forecasts, supply).where("requests > 0").join(suppliers, key, "left")
+            .select(*key, "requests", "forecast_units", "unsold_units",
+                    F.greatest(F.col("forecast_units") - F.col("unsold_units"), F.lit(0.0)).alias("shortfall"),
                     F.coalesce("listed", F.array().cast("array<bigint>")).alias("suppliers")))
 
 
@@ -120,3 +129,57 @@ def replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each store will lack of each requested product, and who can supply it."""
     return plan_replenishment(saved_forecasts(spark, source_dir), cleaned(spark, source_dir, "supply_chain"),
                               cleaned(spark, source_dir, "inventory"))
+
+
+def plan_transfers(stock: DataFrame) -> DataFrame:
+    """Moves of spare units to stores that will lack them, as (SKU, from_store,
+    to_store, units).
+
+    ``stock`` has StoreID, SKU, forecast_units and unsold_units. For each product the
+    spare units of all stores are laid end to end, and so are the missing ones. Where
+    either line passes from one store to the next, a move ends; what both lines cover
+    is moved. So each move but the last uses up a store's spare or missing units.
+    """
+    spare = F.greatest(F.least(F.floor(F.col("unsold_units") - F.col("forecast_units")), F.col("unsold_units")), F.lit(0))
+    missing = F.greatest(F.ceil(F.col("forecast_units") - F.col("unsold_units")), F.lit(0))
+    sides = stock.select("SKU", "StoreID", (spare > 0).alias("gives"), F.greatest(spare, missing).alias("n")).where("n > 0")
+    line = Window.partitionBy("SKU", "gives").orderBy("StoreID").rowsBetween(Window.unboundedPreceding, 0)
+    ends = sides.withColumn("end", F.sum("n").over(line)).groupBy("SKU", "end").agg(
+        F.max(F.when(F.col("gives"), F.col("StoreID"))).alias("giver"),
+        F.max(F.when(~F.col("gives"), F.col("StoreID"))).alias("taker"))
+    onward = Window.partitionBy("SKU").orderBy("end")
+    rest = onward.rowsBetween(0, Window.unboundedFollowing)
+    # Beyond the end of the shorter line one side is missing, and nothing is moved.
+    return ends.select(
+        "SKU", F.first("giver", ignorenulls=True).over(rest).alias("from_store"),
+        F.first("taker", ignorenulls=True).over(rest).alias("to_store"),
+        (F.col("end") - F.coalesce(F.lag("end").over(onward), F.lit(0))).cast("bigint").alias("units")
+    ).where("from_store IS NOT NULL AND to_store IS NOT NULL")
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which stores send unsold units to stores that will run short of the same
+    product; the plan is replaced."""
+    stock = demand_and_stock(saved_forecasts(spark, source_dir), cleaned(spark, source_dir, "supply_chain"))
+    return Copies(spark, output_path(spark, source_dir, "tables/stock_transfers")).replace_table(plan_transfers(stock))
+
+
+def outage_impact(forecasts: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per supplier: the store and product pairs it supplies, those that no other
+    supplier serves, and the demand forecast for the latter."""
+    key = ["StoreID", "SKU"]
+    listed = inventory.select(*key, "SupplierID").distinct()
+    alone = listed.groupBy(*key).agg(F.count("*").alias("n"), F.min("SupplierID").alias("SupplierID")).where("n = 1").drop("n")
+    only_source = (listed.groupBy("SKU").agg((F.min("SupplierID") == F.max("SupplierID")).alias("irreplaceable")))
+    demand = forecasts.groupBy(*key).agg(F.count("*").alias("requests"), F.sum("prediction").alias("forecast_units"))
+    dependent = (alone.join(only_source, "SKU").join(demand, key, "left").groupBy("SupplierID")
+                 .agg(F.count("*").alias("dependent"), F.countDistinct("StoreID").alias("stores"),
+                      F.count_if("irreplaceable").alias("irreplaceable"), F.sum("requests").alias("requests"),
+                      F.sum("forecast_units").alias("forecast_units")))
+    return (listed.groupBy("SupplierID").agg(F.count("*").alias("supplied")).join(dependent, "SupplierID", "left")
+            .fillna(0).select("SupplierID", "supplied", "dependent", "stores", "irreplaceable", "requests", "forecast_units"))
+
+
+def supplier_outage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What would run short if a supplier stopped delivering."""
+    return outage_impact(saved_forecasts(spark, source_dir), cleaned(spark, source_dir, "inventory"))

@@ -5,9 +5,11 @@ processes the slices not yet in its ledger: a sale key counts once, in the
 first slice that brings it (keys of earlier slices are kept in a key table);
 the new keys' dated lines are summed per StoreID, SKU and sale day and
 merged into the rollup table: existing keys add their lines and units, new
-keys are inserted. Each run writes its keys and its rollup to folders of its
-own; one ledger entry, written last, makes both valid. A run that stops
-anywhere before that leaves no trace in later results and is redone. A slice
+keys are inserted. The rollup is kept by month of sale, and a run reads and
+writes only the months that its new lines touch. It writes them and its keys
+to folders of its own; one ledger entry, written last, makes both valid and
+names the months. A run that stops anywhere before that leaves no trace in
+later results and is redone. A slice
 is taken up again when more lines have landed on its day. The result equals
 the rollup of the whole table in any processing order.
 """
@@ -24,23 +26,31 @@ from tillcast.config import output_path
 from tillcast.functions.calendar import sale_date
 from tillcast.operators.cleaning import require
 from tillcast.plans.prepare import raw
-from tillcast.sources.sinks import write_parquet
 from tillcast.sources.tables import read_parquet_if_present
 from tillcast.specs import POS
 from tillcast.streaming.pos_ingest import on_same_dates
 
 ROLLUP_KEY = ["StoreID", "SKU", "dateInFormat"]
+ROLLUP = "StoreID bigint, SKU string, dateInFormat string, lines bigint, units bigint"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return read_parquet_if_present(spark, path)
 
 
-def _rollup(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The rollup that the last ledger entry made valid."""
+def _rollup(spark: SparkSession, state_dir: str, months: list[str] | None = None) -> DataFrame:
+    """The rollup, or some of its months, each as the last ledger entry that names
+    it made it valid."""
     ledger = _read_or_none(spark, f"{state_dir}/ledger")
-    last = ledger.orderBy(F.desc("processed_at"), "run").first() if ledger is not None else None
-    return spark.read.parquet(f"{state_dir}/rollup/{last['run']}") if last else None
+    paths = []
+    if ledger is not None:
+        valid = ledger.select("run", "processed_at", F.explode("months").alias("month"))
+        if months is not None:
+            valid = valid.where(F.col("month").isin(months))
+        # One row for each month of sales.
+        valid = valid.groupBy("month").agg(F.max_by("run", F.struct("processed_at", "run")).alias("run"))
+        paths = [f"{state_dir}/rollup/{r['run']}/month={r['month']}" for r in valid.collect()]
+    return spark.read.schema(ROLLUP).parquet(*paths) if paths else spark.createDataFrame([], ROLLUP)
 
 
 def pending_slices(lines: DataFrame, state_dir: str) -> list:
@@ -71,7 +81,6 @@ def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
     counts = landed.groupBy("slice").agg(F.count("*").alias("landed")).collect()
     first = require(landed, POS.required).select(*POS.key).distinct()
     ledger = _read_or_none(spark, f"{state_dir}/ledger")
-    current = _rollup(spark, state_dir)
     if ledger is not None:
         seen = spark.read.parquet(f"{state_dir}/keys").join(ledger.select("run").distinct(), "run", "left_semi")
         first = first.join(on_same_dates(seen, first), list(POS.key), "left_anti")
@@ -81,13 +90,17 @@ def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
              .where(F.col("dateInFormat").isNotNull())
              .groupBy(*ROLLUP_KEY).agg(F.count(F.lit(1)).alias("lines"),
                                        F.sum("Quantity").cast("bigint").alias("units")))
-    merged = delta if current is None else (
-        current.unionByName(delta).groupBy(*ROLLUP_KEY)
-        .agg(F.sum("lines").alias("lines"), F.sum("units").cast("bigint").alias("units")))
-    table = write_parquet(merged, f"{state_dir}/rollup/{run}")
-    (spark.createDataFrame([(r["slice"], r["landed"], run) for r in counts], "slice date, landed long, run string")
+    delta = delta.withColumn("month", F.substring("dateInFormat", 1, 7))
+    months = sorted(r["month"] for r in delta.select("month").distinct().collect())
+    current = _rollup(spark, state_dir, months).withColumn("month", F.substring("dateInFormat", 1, 7))
+    (current.unionByName(delta).groupBy("month", *ROLLUP_KEY)
+     .agg(F.sum("lines").alias("lines"), F.sum("units").cast("bigint").alias("units"))
+     .hint("rebalance", "month")
+     .write.partitionBy("month").parquet(f"{state_dir}/rollup/{run}"))
+    (spark.createDataFrame([(r["slice"], r["landed"], run, months) for r in counts],
+                           "slice date, landed long, run string, months array<string>")
      .withColumn("processed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{state_dir}/ledger"))
-    return table
+    return _rollup(spark, state_dir)
 
 
 def update_daily_rollup(lines: DataFrame, state_dir: str, slices_per_run: int | None = None) -> DataFrame:
@@ -98,11 +111,7 @@ def update_daily_rollup(lines: DataFrame, state_dir: str, slices_per_run: int |
     step = slices_per_run or max(len(todo), 1)
     for i in range(0, len(todo), step):
         merge_slices(lines, state_dir, todo[i:i + step])
-    table = _rollup(spark, state_dir)
-    if table is None:
-        table = spark.createDataFrame([], "StoreID bigint, SKU string, dateInFormat string, lines bigint, "
-                                          "units bigint")
-    return table
+    return _rollup(spark, state_dir)
 
 
 def incremental_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
