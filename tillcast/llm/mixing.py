@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.common import read, saved
+from tillcast.operators.joins import bounded
 
 LEVELS = ("domain", "language", "source")
 
@@ -110,6 +111,8 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, floa
     plan = plan.join(cuts, list(LEVELS), "left").select(
         *LEVELS, "whole", F.coalesce("cut", F.when(F.col("rest") >= 1, F.lit((1 << 63) - 1))
                                      .otherwise(F.lit(-(1 << 63)))).alias("cut"))
+    # The plan has a row for each source. Sent to all tasks, it spares moving the texts.
+    plan = bounded(saved(plan), 100_000)
     more = (place(F.col("doc.doc_id"), F.col("whole")) < F.col("cut")).cast("int")
     taken = rows.join(plan, list(LEVELS)).withColumn("times", F.col("whole") + more).where("times > 0")
     return taken.select("doc", *LEVELS, "tokens", F.explode(F.sequence(F.lit(1), "times")).alias("epoch"))
