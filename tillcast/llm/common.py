@@ -68,8 +68,8 @@ def as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared folder; Spark removes the files when the
-    result is no longer used."""
+    """``df`` checkpointed to the shared folder. Spark removes the files when the result
+    is no longer used only if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
