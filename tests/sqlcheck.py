@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ("pos", "inventory", "supply_chain", "product", "store", "locations", "forecast_requests")
+TABLES = ("pos", "inventory", "supply_chain", "product", "store", "locations", "forecast_requests", "later_pos")
 
 
 def duck(folder):
