@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillcast.config import checkpoint_dir
 from tillcast.sources.tables import table_path
 
+#: Folders that :func:`staged` has written within the innermost :func:`scratch` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder holding ``<name>.parquet``."""
@@ -80,5 +85,22 @@ def staged(df: DataFrame) -> DataFrame:
     executor, and read only the columns they need."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/stage-{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the folders that :func:`staged` writes within this block when it ends, by
+    success or error. Gives their list; a folder taken off it stays."""
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        yield written
+    finally:
+        _written.reset(outer)
+        for path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -234,13 +234,12 @@ def finder(model: np.ndarray, known: Collection[str]) -> Callable[[str], set[str
     return find
 
 
-def reliable_weights(labelled: DataFrame, model: np.ndarray, max_terms: int = 20_000,
-                     least: float = 1.0) -> dict[str, float]:
+def reliable_weights(labelled: DataFrame, model: np.ndarray, least: float = 1.0) -> dict[str, float]:
     """Terms that are reliably commoner in toxic texts, with the lower bound
     (two standard errors) of their log odds ratio.
 
-    ``labelled`` has ``text`` and ``label``. The ``max_terms`` strongest are kept,
-    which bounds the model whatever the size of the corpus.
+    ``labelled`` has ``text`` and ``label``. Its bounded number of rows also bounds the
+    terms, whatever the size of the corpus.
     """
     def start():
         terms = token_reader(model)
@@ -255,9 +254,7 @@ def reliable_weights(labelled: DataFrame, model: np.ndarray, max_terms: int = 20
              .where("p >= 2"))
     p, q = F.col("p") + 0.5, F.col("n") - F.col("p") + 0.5
     bound = F.log(p / (toxic + 1)) - F.log(q / (clean + 1)) - 2 * F.sqrt(1 / p + 1 / q)
-    strongest = (terms.select("term", bound.alias("w")).where(F.col("w") > least)
-                 .orderBy(F.desc("w"), "term").limit(max_terms))
-    return {r["term"]: r["w"] for r in strongest.collect()}
+    return {r["term"]: r["w"] for r in terms.select("term", bound.alias("w")).where(F.col("w") > least).collect()}
 
 
 def evidence_reader(spark: SparkSession, model: np.ndarray, weights: dict[str, float]):

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillcast.config import checkpoint_dir
-from tillcast.llm.common import as_batch, read
+from tillcast.llm.common import as_batch, map_rows, read, staged
 
 END = "\r\n\r\n"
 CAPTURE = ("url_key string, captured string, page_id long, url string, record_type string, "
@@ -73,47 +73,77 @@ def write_archives(pages: DataFrame, folder: str, captured: Column, revisit_byte
      .option("compression", "gzip").text(folder))
 
 
-def parse_archive(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields and block of each record of an uncompressed archive."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8").split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        start = end + 4
-        stop = start + int(fields["Content-Length"])
-        if not lines[0].startswith("WARC/") or data[stop:stop + 4] != b"\r\n\r\n":
-            raise ValueError(f"damaged record at byte {at}")
-        yield at, fields, data[start:stop]
-        at = stop + 4
+class ArchiveReader:
+    """Takes an uncompressed archive piece by piece and gives its records as soon as they
+    are complete, so that only one record is held at a time."""
+
+    def __init__(self) -> None:
+        self.at, self.held, self.size, self.fields, self.start, self.stop = 0, [], 0, None, 0, 0
+
+    def records(self, piece: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+        """Offset, header fields and block of each record that ends in ``piece``."""
+        self.held.append(piece)
+        self.size += len(piece)
+        while self.size and self.size >= self.stop:
+            data = b"".join(self.held)
+            if self.fields is None:
+                end = data.find(b"\r\n\r\n")
+                if end < 0 or data.isspace():
+                    self.held = [data]
+                    return
+                first, *lines = data[:end].decode("utf-8").split("\r\n")
+                if not first.startswith("WARC/"):
+                    raise ValueError(f"damaged record at byte {self.at}")
+                self.fields = dict(line.split(": ", 1) for line in lines)
+                self.start = end + 4
+                self.stop = self.start + int(self.fields["Content-Length"]) + 4
+                self.held = [data]
+                continue
+            if data[self.stop - 4:self.stop] != b"\r\n\r\n":
+                raise ValueError(f"damaged record at byte {self.at}")
+            yield self.at, self.fields, data[self.start:self.stop - 4]
+            self.at += self.stop
+            self.held, self.size, self.fields, self.stop = [data[self.stop:]], self.size - self.stop, None, 0
+
+    def close(self) -> None:
+        """Raise an error if the archive ends within a record."""
+        if self.fields is not None or b"".join(self.held).strip(b"\r\n"):
+            raise ValueError(f"incomplete record at byte {self.at}")
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The captures in the archives of ``folder``, each archive's in order. The
-    digest and length of stored payloads are computed from what was read."""
-    arrow = to_arrow_schema(T._parse_datatype_string(CAPTURE + ", html binary"))
+    digest and length of stored payloads are computed from what was read.
 
+    Spark unpacks each archive as a stream, cut at blank lines; the pieces are put
+    together again by the lengths that the records state. So memory depends on the
+    longest page, not on the size of an archive.
+    """
     def number(urn: str | None) -> int | None:
         return int(urn.rsplit(":", 1)[1].rstrip(">")) if urn else None
 
-    def run(batches):
-        import gzip
-        for batch in batches:
-            for path, content in zip(batch.column(0), batch.column(1)):
-                rows = []
-                for at, f, block in parse_archive(gzip.decompress(content.as_py())):
-                    payload = block.split(b"\r\n\r\n", 1)[1]
-                    size, digest = int(f["WARC-Payload-Length"]), f["WARC-Payload-Digest"].removeprefix("sha256:")
-                    if f["WARC-Type"] == "response":
-                        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
-                    rows.append((None, f["WARC-Date"], number(f["WARC-Record-ID"]), f["WARC-Target-URI"],
-                                 f["WARC-Type"], number(f.get("WARC-Refers-To")), size, digest, path.as_py(), at,
-                                 payload))
-                for i in range(0, len(rows), 500):
-                    yield as_batch(rows[i:i + 500], arrow)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path", "content")
-    return files.mapInArrow(run, CAPTURE + ", html binary").withColumn("url_key", url_key(F.col("url")))
+    def start():
+        reader, archive = ArchiveReader(), None
+
+        def read_piece(path: str | None, piece: bytes | None) -> Iterator[tuple]:
+            nonlocal reader, archive
+            if path != archive:
+                reader.close()
+                reader, archive = ArchiveReader(), path
+            for at, f, block in reader.records(piece + END.encode()) if path else ():
+                payload = block.split(b"\r\n\r\n", 1)[1]
+                size, digest = int(f["WARC-Payload-Length"]), f["WARC-Payload-Digest"].removeprefix("sha256:")
+                if f["WARC-Type"] == "response":
+                    size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+                yield (None, f["WARC-Date"], number(f["WARC-Record-ID"]), f["WARC-Target-URI"], f["WARC-Type"],
+                       number(f.get("WARC-Refers-To")), size, digest, path, at, payload)
+
+        return read_piece
+
+    pieces = (spark.read.option("lineSep", END).option("pathGlobFilter", "*.gz").text(folder)
+              .select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece")))
+    return map_rows(pieces, ["path", "piece"], CAPTURE + ", html binary", start, finish=True).withColumn(
+        "url_key", url_key(F.col("url")))
 
 
 def merge_runs(runs: Sequence[Sequence[tuple]]) -> Iterator[tuple]:
@@ -171,7 +201,8 @@ def merged_index(captures: DataFrame) -> DataFrame:
             yield as_batch(out, arrow)
 
     keys = ["url_key", "captured", "page_id"]
-    return (captures.select(*names).repartitionByRange(*keys, "offset")
+    # Written first: finding the ranges takes a pass of its own, which need not read the archives.
+    return (staged(captures.select(*names)).repartitionByRange(*keys, "offset")
             .sortWithinPartitions("archive", *keys, "offset").mapInArrow(run, CAPTURE))
 
 
