@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.config import output_path
-from tillcast.llm.common import read, staged
+from tillcast.llm.common import read, scratch, staged
 from tillcast.llm.mixing import LANGUAGE_WEIGHTS, mix, text_form
 from tillcast.llm.packing import packed_pieces
 from tillcast.llm.secrets import redact, scan_versions
@@ -72,8 +72,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``source_dir``."""
+    """Apply all stages to the documents in ``source_dir``. Only the last one's table stays."""
     docs = read(spark, source_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, source_dir))
+    with scratch(spark) as written:
+        for _, stage in STAGES:
+            docs = staged(stage(spark, docs, source_dir))
+        written.pop()
     return docs
