@@ -4,6 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators.forest import fit_one_hot_forest
+from tillcast.plans import models
+
+
+def test_a_column_of_many_levels_is_split_in_order_of_its_means(spark):
+    rows = spark.range(60_000).select(
+        F.concat(F.lit("p"), F.col("id") % 1_500).alias("product"), (F.col("id") % 7).alias("day"),
+        F.when(F.col("id") % 1_500 % 2 == 0, 10).otherwise(2).alias("units"))
+    model = models.categorical_forest_pipeline(rows, ["product", "day"], "units", True)
+    assert model.stages[-1].getMaxBins() == models.FOREST_PARAMS["maxBins"]
+    new = spark.createDataFrame([("p0", 1), ("p1", 1), ("p1498", 2), ("p1499", 2), ("other", 3), (None, 3)], "product string, day long")
+    got = {r["product"]: r["prediction"] for r in model.transform(new).collect()}
+    assert min(got["p0"], got["p1498"]) > 7 and max(got["p1"], got["p1499"]) < 5
+    assert 2 <= got["other"] == got[None] <= 10
 
 
 def test_one_hot_forest_needs_no_column_for_each_level(spark):
