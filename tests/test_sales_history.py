@@ -55,6 +55,21 @@ def test_requests_see_only_sales_that_had_landed(spark):
                    4: (8, 15, date(2023, 3, 9)), 5: (5, 12, date(2023, 3, 9)), 6: (0, 15, None), 7: (0, 0, None), 8: (0, 0, None)}
 
 
+def test_sales_history_moves_each_sale_twice(spark, sf001):
+    plan = history.request_sales_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # By product and store, by product and day; then day totals and requests by product.
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
+
+
+def test_requests_with_one_id_keep_their_own_times(spark):
+    lines = spark.createDataFrame([(1, "A", "x", 3, "2023-03-01", "08:00", datetime(2023, 3, 1, 9))], POS)
+    requests = spark.createDataFrame(
+        [(1, 1, "A", datetime(2023, 3, 1, 10)), (1, 1, "A", datetime(2023, 3, 5)), (1, 1, "A", datetime(2023, 3, 5))],
+        "RequestID bigint, StoreID bigint, SKU string, RequestedAt timestamp_ntz")
+    got = Counter(tuple(r) for r in history.history_of(requests, lines).collect())
+    assert got == {(1, 0, 0, None): 1, (1, 3, 3, date(2023, 3, 1)): 2}
+
+
 def test_drift_by_hand(spark):
     old = spark.createDataFrame([("a", 1), ("a", None), ("b", 1), ("b", 1)], "x string, y int")
     new = spark.createDataFrame([("a", None), ("c", None)], "x string, y int")

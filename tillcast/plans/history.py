@@ -4,16 +4,15 @@ A sale counts for a request only if it had landed by then, so a model that learn
 from these columns never sees the future.
 
 Each sale enters the total at one moment and leaves it 28 days after its date. A
-request's total is then the sum of all changes up to its own time. Running totals are
-taken in two steps, over spans of ten minutes and then within those spans that hold a
-request, so that no task gets all sales of a popular product.
+request's total is then the sum of all changes up to its own time. Sales and requests
+are dealt together by product and store, which gives the store's totals, and then by
+product and day. Only requests and the totals of whole days go on from there, so no task
+gets all sales of a popular product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import sale_date
@@ -24,55 +23,51 @@ SALE = ("StoreID", "SKU", "Quantity", "Date", "Time")
 DAYS = 28
 
 
-def span_of(at: Column) -> Column:
-    """Number of the ten minutes that hold ``at``, without a time zone."""
-    return F.unix_date(at.cast("date")).cast("bigint") * 144 + F.hour(at) * 6 + F.floor(F.minute(at) / 10)
-
-
-def sales_changes(lines: DataFrame, days: int = DAYS) -> DataFrame:
-    """How the units of the last ``days`` days change over time: StoreID, SKU, ``at``,
-    ``units`` and, where sales become known, the latest ``sold`` date of them."""
-    known = (require(lines.select(*SALE, "LoadedAt"), SALE).groupBy(*SALE).agg(F.min("LoadedAt").alias("known"))
-             .withColumn("sold", sale_date(F.col("Date"))).where("sold IS NOT NULL AND known IS NOT NULL"))
+def sales_and_requests(requests: DataFrame, lines: DataFrame, days: int = DAYS) -> DataFrame:
+    """How the units of the last ``days`` days change over time, and when requests come:
+    StoreID, SKU, ``at`` and either ``units`` with the ``sold`` date, if a sale becomes
+    known, or the id that ``asked``."""
+    sales = require(lines.select(*SALE, "LoadedAt"), SALE).where(sale_date(F.col("Date")).isNotNull())
+    asked = requests.select("StoreID", "SKU", F.col("RequestedAt").alias("LoadedAt"), F.struct("RequestID", "RequestedAt").alias("asked"))
+    # Rows of one product in one store stay together from here to the store's totals.
+    known = (sales.unionByName(asked, allowMissingColumns=True).repartition("SKU", "StoreID")
+             .groupBy(*SALE, "asked").agg(F.min("LoadedAt").alias("known"), F.count("*").alias("copies"))
+             .withColumn("sold", sale_date(F.col("Date"))).where("asked IS NOT NULL OR known IS NOT NULL"))
     start = F.greatest("known", F.date_add("sold", 1).cast("timestamp_ntz"))
     end = F.date_add("sold", days + 1).cast("timestamp_ntz")
     # A sale that lands too late never counts as recent, but is still the store's last sale.
     units = F.when(start < end, F.col("Quantity").cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-    moments = F.array(F.struct(start.alias("at"), units.alias("units"), F.col("sold").alias("sold")),
-                      F.struct(end.alias("at"), (-units).alias("units"), F.lit(None).cast("date").alias("sold")))
-    return (known.select("StoreID", "SKU", F.explode(moments).alias("m")).select("StoreID", "SKU", "m.*")
-            .groupBy("StoreID", "SKU", "at").agg(F.sum("units").alias("units"), F.max("sold").alias("sold")))
-
-
-def totals_at(changes: DataFrame, requests: DataFrame, key: Sequence[str], units: str, last: str) -> DataFrame:
-    """``requests`` with the sum of ``units`` and the latest ``sold`` of all changes with
-    the same ``key`` up to and including each request's time ``at``."""
-    asked = requests.select(*key, "at", F.struct(*requests.columns).alias("asked"))
-    moments = changes.groupBy(*key, "at").agg(F.sum("units").alias("units"), F.max("sold").alias("sold"))
-    rows = moments.unionByName(asked, allowMissingColumns=True).withColumn("span", span_of(F.col("at")))
-    spans = rows.groupBy(*key, "span").agg(
-        F.sum("units").alias("units"), F.max("sold").alias("sold"), F.count("asked").alias("requests"))
-    earlier = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    before = spans.select(*key, "span", "requests", F.sum("units").over(earlier).alias("units_before"),
-                          F.max("sold").over(earlier).alias("sold_before")).where("requests > 0").drop("requests")
-    so_far = Window.partitionBy(*key, "span").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same = F.col("r.span") == F.col("b.span")
-    for c in key:
-        same &= F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}"))
-    return (rows.alias("r").join(before.alias("b"), same).select("r.*", "units_before", "sold_before")
-            .select("asked", (F.coalesce("units_before", F.lit(0)) + F.coalesce(F.sum("units").over(so_far), F.lit(0))).alias(units),
-                    F.greatest("sold_before", F.max("sold").over(so_far)).alias(last))
-            .where("asked IS NOT NULL").select("asked.*", units, last))
+
+    def moment(at, change, day, who):
+        return F.struct(at.alias("at"), change.cast("bigint").alias("units"), day.cast("date").alias("sold"), who.alias("asked"))
+
+    nobody = F.when(F.lit(False), F.col("asked"))
+    moments = F.when(F.col("asked").isNull(), F.array(moment(start, units, F.col("sold"), nobody),
+                                                      moment(end, -units, F.lit(None), nobody))).otherwise(
+        F.array_repeat(moment(F.col("known"), F.lit(None), F.lit(None), F.col("asked")), F.col("copies").cast("int")))
+    return known.select("StoreID", "SKU", F.explode(moments).alias("m")).select("StoreID", "SKU", "m.*")
 
 
 def history_of(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Per request: its product's units of the last 28 days in its store and in all
     stores, and the store's last sale of it, as known when the request came."""
-    changes = sales_changes(lines)
-    asked = requests.select("RequestID", "StoreID", "SKU", F.col("RequestedAt").alias("at"))
-    with_store = totals_at(changes, asked, ["SKU", "StoreID"], "store_units", "last_sale")
-    return totals_at(changes, with_store, ["SKU"], "all_units", "last_anywhere").select(
-        "RequestID", "store_units", "all_units", "last_sale")
+    def up_to_now(*key: str):
+        return Window.partitionBy(*key).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    store = up_to_now("SKU", "StoreID")
+    found = F.when(F.col("asked").isNotNull(), F.struct(
+        "asked.RequestID", F.coalesce(F.sum("units").over(store), F.lit(0)).alias("store_units"),
+        F.max("sold").over(store).alias("last_sale")))
+    rows = sales_and_requests(requests, lines).select(
+        "SKU", "at", F.unix_date(F.col("at").cast("date")).alias("day"), "units", found.alias("found"))
+    next_at = F.lead("at").over(Window.partitionBy("SKU", "day").orderBy("at"))
+    by_day = (rows.repartition("SKU", "day")
+              .select("SKU", "day", "found", F.sum("units").over(up_to_now("SKU", "day")).alias("today"), next_at.isNull().alias("ends"))
+              .where("found IS NOT NULL OR ends"))
+    earlier = Window.partitionBy("SKU").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.sum(F.when(F.col("ends"), F.col("today"))).over(earlier)
+    return (by_day.select("found", (F.coalesce(before, F.lit(0)) + F.coalesce("today", F.lit(0))).alias("all_units"))
+            .where("found IS NOT NULL").select("found.RequestID", "found.store_units", "all_units", "found.last_sale"))
 
 
 def request_sales_history(spark: SparkSession, source_dir: str) -> DataFrame:
