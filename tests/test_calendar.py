@@ -35,6 +35,18 @@ def test_bad_values_give_null(spark):
         assert r["dateInFormat"] is None and r["T"] is None and r["HourOfDay"] is None, (date, time)
 
 
+def test_text_is_checked_to_its_end(spark):
+    r = calendar_of(spark, "2024-02-29\n", "14:30:00\n")
+    assert r["dateInFormat"] is None and r["T"] is None
+    assert calendar_of(spark, "1582-10-10", "2023-99-99 00:00:59")["DayOfWeek"] == dt.date(1582, 10, 10).strftime("%a")
+
+
+def test_calendar_formats_no_value(spark):
+    df = spark.createDataFrame([("2023-09-05", "14:30")], "Date string, Time string")
+    plan = add_calendar(df)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "rlike" in plan and "date_format" not in plan and "gettimestamp" not in plan
+
+
 def test_month_and_quarter_labels(spark):
     df = spark.createDataFrame([(m,) for m in [0, 1, 9, 12, 13, None]], "m int")
     got = [tuple(r) for r in df.select(month_label(F.col("m")), quarter_label(F.col("m"))).collect()]
