@@ -1,5 +1,7 @@
 """Forests over columns with many levels."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,15 @@ def test_one_hot_forest_needs_no_column_for_each_level(spark):
     assert error < spread
 
 
+def test_a_forest_is_not_compiled_into_one_long_method(spark):
+    rows = spark.range(20_000).select((F.col("id") % 97).alias("shop"), F.sqrt("id").alias("cost"), (F.col("id") % 89).alias("units"))
+    model = fit_one_hot_forest(rows, ["shop"], ["cost"], "units", trees=20, depth=5, seed=1).model(5)
+    plan = model.transform(rows)._jdf.queryExecution().executedPlan()
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8_000  # the JVM interprets longer ones
+
+
 def test_one_hot_forest_cut_off_is_the_forest_grown_to_that_depth(spark):
     rows = spark.range(5_000).select((F.col("id") % 30).alias("shop"), F.sqrt("id").alias("cost"),
                                      (F.col("id") % 30 * 3 + F.sqrt("id").cast("int")).alias("units"))
