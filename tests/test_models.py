@@ -103,6 +103,13 @@ def test_narrow_fit_matches_least_squares(spark, sf001):
         assert got[n] == pytest.approx(v, rel=1e-6, abs=1e-8), n
 
 
+def test_only_test_rows_are_scored_for_the_predictions(spark, sf001):
+    test = models.fit_pos_forest(spark, sf001, name="pos_forest_test_rows").test_rows()
+    plan = test._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(split,test)" in plan
+    assert {r["split"] for r in test.select("split").distinct().collect()} == {"test"}
+
+
 def test_run_all_publishes_eight_rows_and_reruns(spark, sf001):
     from tillcast.plans.run_all import run_all
     first = sorted(tuple(r) for r in run_all(spark, sf001).select("model", "split", "n").collect())
