@@ -110,6 +110,17 @@ def test_only_test_rows_are_scored_for_the_predictions(spark, sf001):
     assert {r["split"] for r in test.select("split").distinct().collect()} == {"test"}
 
 
+def test_run_all_reports_the_published_metrics(spark, sf001, scratch_dir, monkeypatch):
+    from tillcast.plans import run_all
+    for fit in ("fit_inventory_forest", "fit_pos_forest", "fit_inventory_linear", "fit_pos_linear"):
+        monkeypatch.setattr(run_all, fit, lambda *args, **kwargs: None)
+    spark.createDataFrame([("test", 7, 0.5, 1.0, 2.0)], "split string, n bigint, r2 double, mae double, rmse double").write.parquet(
+        f"{scratch_dir}/metrics")
+    monkeypatch.setattr(run_all, "publish", lambda *args: scratch_dir)
+    assert {tuple(r) for r in run_all.run_all(spark, sf001).collect()} == {
+        (name, "test", 7, 0.5, 1.0, None if name == "pos_linear" else 2.0) for name in run_all.MODEL_ORDER}
+
+
 def test_run_all_publishes_eight_rows_and_reruns(spark, sf001):
     from tillcast.plans.run_all import run_all
     first = sorted(tuple(r) for r in run_all(spark, sf001).select("model", "split", "n").collect())
