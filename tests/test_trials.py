@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillcast.plans import features, models, serving, trials
+from tillcast.plans import features, models, prepare, ranges, serving, trials
 from tillcast.plans.features import POS_CATEGORICALS, POS_LABEL, SUPPLY_LABEL
 from tillcast.plans.prepare import cleaned, enriched_sales, enriched_supply
 from tillcast.sources.copies import Copies
@@ -30,6 +30,30 @@ def test_refresh_serves_the_better_model(spark, sf001):
     assert got["candidate"]["serving"] == (got["candidate"]["rmse"] < got["current"]["rmse"]) != got["current"]["serving"]
 
 
+def _refuse_to_prepare_known_sales(monkeypatch):
+    dated = prepare.dated_sales
+
+    def only_later(spark, source_dir, table="pos"):
+        assert table != "pos", "known sales were prepared again"
+        return dated(spark, source_dir, table)
+
+    monkeypatch.setattr(prepare, "dated_sales", only_later)
+
+
+def test_ranges_read_the_sales_prepared_for_the_model(spark, sf001, monkeypatch):
+    requests = serving.score_new_data(spark, sf001).count()
+    _refuse_to_prepare_known_sales(monkeypatch)
+    assert ranges.forecast_ranges(spark, sf001).where("low <= prediction AND prediction <= high").count() == requests
+
+
+def test_sales_of_the_model_are_the_usable_ones(spark, sf001):
+    columns = [*POS_CATEGORICALS, POS_LABEL]
+    got = serving.forecaster_sales(spark, sf001)
+    want = trials.usable_sales(enriched_sales(spark, sf001))
+    dated = got.withColumn("dateInFormat", F.col("Date")).select("dateInFormat", *columns)
+    assert dated.exceptAll(want).count() == want.exceptAll(dated).count() == 0
+
+
 def test_cross_validation_predicts_every_row_once(spark, sf001):
     needed = [*features.SUPPLY_CATEGORICALS, *features.SUPPLY_NUMERICS, SUPPLY_LABEL]
     rows = enriched_supply(spark, sf001).dropna(subset=needed).cache()

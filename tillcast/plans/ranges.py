@@ -12,11 +12,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.splits import split_label
-from tillcast.operators.cleaning import require
-from tillcast.plans.features import FOREST_SPLIT, POS_CATEGORICALS, POS_KEY, POS_LABEL
-from tillcast.plans.prepare import enriched_sales, raw
-from tillcast.plans.serving import request_features, saved_forecaster, score_requests
+from tillcast.config import output_path
+from tillcast.plans.features import POS_LABEL
+from tillcast.plans.prepare import raw
+from tillcast.plans.serving import forecaster_sales, request_features, saved_forecaster, score_requests
+from tillcast.sources.copies import Copies
 
 GROUPS = 10
 COVERED = 90
@@ -54,7 +54,9 @@ def add_ranges(forecasts: DataFrame, scored: DataFrame) -> DataFrame:
 def forecast_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each request's forecast with the range that should hold nine in ten sales like it."""
     model = PipelineModel.load(saved_forecaster(spark, source_dir))
-    sales = require(enriched_sales(spark, source_dir), [*POS_CATEGORICALS, POS_LABEL])
-    unseen = sales.where(split_label(*FOREST_SPLIT, POS_KEY) == "test")
+    unseen = forecaster_sales(spark, source_dir).where(F.col("split") == "test")
+    # Both the groups and their ranges read the scored sales, so they are written once.
+    scored = Copies(spark, output_path(spark, source_dir, "models/pos_forecaster/unseen")).replace_table(
+        model.transform(unseen).select("prediction", POS_LABEL))
     forecasts = score_requests(model, request_features(spark, source_dir, raw(spark, source_dir, "forecast_requests")))
-    return add_ranges(forecasts, model.transform(unseen).select("prediction", POS_LABEL))
+    return add_ranges(forecasts, scored)
