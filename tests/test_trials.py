@@ -46,6 +46,12 @@ def test_ranges_read_the_sales_prepared_for_the_model(spark, sf001, monkeypatch)
     assert ranges.forecast_ranges(spark, sf001).where("low <= prediction AND prediction <= high").count() == requests
 
 
+def test_refresh_reads_the_sales_prepared_for_the_model(spark, sf001, monkeypatch):
+    serving.saved_forecaster(spark, sf001)
+    _refuse_to_prepare_known_sales(monkeypatch)
+    assert {r["model"] for r in trials.refresh_pos_model(spark, sf001).collect()} == {"current", "candidate"}
+
+
 def test_sales_of_the_model_are_the_usable_ones(spark, sf001):
     columns = [*POS_CATEGORICALS, POS_LABEL]
     got = serving.forecaster_sales(spark, sf001)
