@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tillcast.operators.cleaning import clean
 from tillcast.plans import incremental, sales
 from tillcast.sources.sinks import read_report_csv, write_csv, write_report_csv
@@ -71,3 +73,51 @@ def test_rollup_survives_a_stop_and_takes_up_late_lines(spark, scratch_dir, monk
     for _ in range(2):
         table = incremental.update_daily_rollup(later, scratch_dir)
         assert sum(r["lines"] for r in table.collect()) == 3
+
+
+def test_catching_up_reads_each_line_once(spark, scratch_dir):
+    days = [dt.datetime(2023, 3, d, 11) for d in (1, 2, 4, 5)]
+    # Each day brings a line of its own, the first day's line again and a line without a date.
+    rows = [x for i, day in enumerate(days)
+            for x in (line(i, "A", day), line(0, "B", day), line(i, "A", day, "N/A"))]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(sku):
+        read.add(1)
+        return sku
+
+    lines = spark.createDataFrame(rows, COLUMNS).withColumn("SKU", F.udf(counted, "string").asNondeterministic()("SKU"))
+    table = incremental.update_daily_rollup(lines, scratch_dir, slices_per_run=1)
+    assert read.value == len(rows)
+    assert sorted(map(tuple, table.collect())) == [(i, "S1", "2023-03-01", 1, 1) for i in range(4)]
+    assert spark.read.parquet(f"{scratch_dir}/ledger").select("run").distinct().count() == 4
+
+
+def test_catching_up_goes_on_after_a_stop_between_merges(spark, scratch_dir, monkeypatch):
+    lines = spark.createDataFrame([line(s, "A", dt.datetime(2023, 3, d, 11)) for s, d in ((1, 1), (2, 2), (1, 3), (3, 3), (2, 4))], COLUMNS)
+    merge_run, runs = incremental._merge_run, []
+
+    def stops_at_the_second(*args):
+        runs.append(args)
+        if len(runs) == 2:
+            raise RuntimeError("stopped")
+        merge_run(*args)
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_merge_run", stops_at_the_second)
+        try:
+            incremental.update_daily_rollup(lines, scratch_dir, slices_per_run=1)
+        except RuntimeError:
+            pass
+    assert len(incremental.pending_slices(lines, scratch_dir)) == 3
+    table = incremental.update_daily_rollup(lines, scratch_dir, slices_per_run=2)
+    assert sorted((r["StoreID"], r["lines"]) for r in table.collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_days_without_usable_lines_are_done_too(spark, scratch_dir):
+    lines = spark.createDataFrame([line(None, "A", dt.datetime(2023, 3, 1, 11)), line(1, "A", dt.datetime(2023, 3, 2, 11), "N/A")], COLUMNS)
+    for _ in range(2):
+        assert incremental.update_daily_rollup(lines, scratch_dir, slices_per_run=1).count() == 0
+        assert incremental.pending_slices(lines, scratch_dir) == []
+    more = lines.union(spark.createDataFrame([line(1, "A", dt.datetime(2023, 3, 3, 11))], COLUMNS))
+    assert incremental.update_daily_rollup(more, scratch_dir).count() == 1

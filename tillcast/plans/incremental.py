Read the till lines once when the daily rollup catches up

Symptom: incremental_daily_rollup read the whole till table about three times for every merge, so catching up cost merges times history.
Evidence: 4.12 million lines in nine merges gave 146.6 million rows read. The range on LoadedAt skipped no row groups, and each merge deduplicated its lines twice and summed its new keys twice.
Fix: One pass finds the new sale keys of all pending days and files each with the merge of its first day. A merge then reads only its own keys and sums them together with the months they touch, in one shuffle.
Effect: at 1 GB of input CPU 1774 -> 977 s, shuffle 5.09 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 16.28 -> 1.96 GB, longest task 5 -> 17 s, peak JVM execution memory of a task 302 -> 604 MB; at 6 GB of input CPU 6609 -> 4544 s, shuffle 30.37 -> 27.58 GB, spill 0.00 -> 0.00 GB, read 97.67 -> 11.98 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1539 -> 1037 s, shuffle 4.55 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 15.98 -> 1.86 GB, longest task 6 -> 18 s, peak JVM execution memory of a task 302 -> 604 MB.

@@ -5,7 +5,9 @@ processes the slices not yet in its ledger: a sale key counts once, in the
 first slice that brings it (keys of earlier slices are kept in a key table);
 the new keys' dated lines are summed per StoreID, SKU and sale day and
 merged into the rollup table: existing keys add their lines and units, new
-keys are inserted. The rollup is kept by month of sale, and a run reads and
+keys are inserted. When several runs follow each other to catch up, the lines
+are read once for all of them and each run gets the keys of its own slices.
+The rollup is kept by month of sale, and a run reads and
 writes only the months that its new lines touch. It writes them and its keys
 to folders of its own; one ledger entry, written last, makes both valid and
 names the months. A run that stops anywhere before that leaves no trace in
@@ -32,6 +34,7 @@ from tillcast.streaming.pos_ingest import on_same_dates
 
 ROLLUP_KEY = ["StoreID", "SKU", "dateInFormat"]
 ROLLUP = "StoreID bigint, SKU string, dateInFormat string, lines bigint, units bigint"
+KEYS = "StoreID bigint, SKU string, Quantity int, Date string, Time string, run string"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -53,65 +56,96 @@ def _rollup(spark: SparkSession, state_dir: str, months: list[str] | None = None
     return spark.read.schema(ROLLUP).parquet(*paths) if paths else spark.createDataFrame([], ROLLUP)
 
 
-def pending_slices(lines: DataFrame, state_dir: str) -> list:
-    """Landing days of which ``lines`` holds more lines than the ledger has recorded."""
-    days = lines.groupBy(F.to_date("LoadedAt").alias("slice")).agg(F.count("*").alias("landed"))
+def _landed(lines: DataFrame) -> DataFrame:
+    """How many lines each landing day has brought."""
+    return lines.groupBy(F.to_date("LoadedAt").alias("slice")).agg(F.count("*").alias("landed"))
+
+
+def _pending(lines: DataFrame, state_dir: str) -> dict[dt.date, int]:
+    """Landing days of which ``lines`` holds more lines than the ledger has recorded,
+    in order, with their lines."""
+    days = _landed(lines)
     ledger = _read_or_none(lines.sparkSession, f"{state_dir}/ledger")
     if ledger is not None:
         done = ledger.groupBy("slice").agg(F.max("landed").alias("done"))
         days = days.join(done, "slice", "left").where("done IS NULL OR landed > done")
-    return sorted(r["slice"] for r in days.select("slice").collect())
+    return dict(sorted((r["slice"], r["landed"]) for r in days.select("slice", "landed").collect()))
 
 
-def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
-    """Process the given landing days and merge them into the rollup.
+def pending_slices(lines: DataFrame, state_dir: str) -> list:
+    """The landing days that a run would take up."""
+    return list(_pending(lines, state_dir))
+
+
+def _store_new_keys(lines: DataFrame, state_dir: str, last_days: dict[str, dt.date], slices: list) -> None:
+    """Store the sale keys that the given landing days bring first, each with the run
+    that takes up its first day. ``last_days`` holds the runs in order with the last
+    day of each. However many runs there are, the lines are deduplicated once.
 
     Keys of earlier runs count only if the ledger holds the run, so keys of a run
     that stopped never hide new ones. New keys are checked only against stored keys
     of the same sale dates.
     """
-    spark, run = lines.sparkSession, uuid.uuid4().hex
-    # A plain range on LoadedAt reaches the Parquet scan, so row groups landed
-    # outside these days are skipped (lines are stored in landing order).
-    start = F.lit(min(slices)).cast("timestamp_ntz")
-    stop = F.lit(max(slices) + dt.timedelta(days=1)).cast("timestamp_ntz")
-    landed = lines.where((F.col("LoadedAt") >= start) & (F.col("LoadedAt") < stop))
-    landed = landed.withColumn("slice", F.to_date("LoadedAt")).where(F.col("slice").isin(slices))
-    # Counted before the lines are read: what lands meanwhile is taken up next time.
-    counts = landed.groupBy("slice").agg(F.count("*").alias("landed")).collect()
-    first = require(landed, POS.required).select(*POS.key).distinct()
+    spark = lines.sparkSession
+    landed = lines.withColumn("slice", F.to_date("LoadedAt")).where(F.col("slice").isin(slices))
+    landed = require(landed, POS.required).select(*POS.key, "slice")
+    first = landed.groupBy(*POS.key).agg(F.min("slice").alias("slice"))
     ledger = _read_or_none(spark, f"{state_dir}/ledger")
     if ledger is not None:
-        seen = spark.read.parquet(f"{state_dir}/keys").join(ledger.select("run").distinct(), "run", "left_semi")
-        first = first.join(on_same_dates(seen, first), list(POS.key), "left_anti")
-    first.sortWithinPartitions("Date").write.parquet(f"{state_dir}/keys/run={run}")
-    new_keys = spark.read.parquet(f"{state_dir}/keys/run={run}")
-    delta = (new_keys.withColumn("dateInFormat", F.date_format(sale_date(F.col("Date")), "yyyy-MM-dd"))
-             .where(F.col("dateInFormat").isNotNull())
-             .groupBy(*ROLLUP_KEY).agg(F.count(F.lit(1)).alias("lines"),
-                                       F.sum("Quantity").cast("bigint").alias("units")))
-    delta = delta.withColumn("month", F.substring("dateInFormat", 1, 7))
-    months = sorted(r["month"] for r in delta.select("month").distinct().collect())
-    current = _rollup(spark, state_dir, months).withColumn("month", F.substring("dateInFormat", 1, 7))
-    (current.unionByName(delta).groupBy("month", *ROLLUP_KEY)
-     .agg(F.sum("lines").alias("lines"), F.sum("units").cast("bigint").alias("units"))
-     .hint("rebalance", "month")
+        seen = spark.read.schema(KEYS).parquet(f"{state_dir}/keys").join(ledger.select("run").distinct(), "run", "left_semi")
+        first = first.join(on_same_dates(seen, landed), list(POS.key), "left_anti")
+    run = F.coalesce(*[F.when(F.col("slice") <= day, F.lit(run)) for run, day in last_days.items()])
+    first = first.select(*POS.key, run.alias("run"))
+    if len(last_days) > 1:
+        first = first.hint("rebalance", "run")  # else every task would write a small file for each run
+    (first.sortWithinPartitions("run", "Date")
+     .write.mode("append").partitionBy("run").parquet(f"{state_dir}/keys"))
+
+
+def _merge_run(spark: SparkSession, state_dir: str, run: str, landed: dict[dt.date, int]) -> None:
+    """Merge the stored keys of ``run`` into the rollup and enter its landing days,
+    with their lines, in the ledger."""
+    new = spark.read.schema(KEYS).parquet(f"{state_dir}/keys").where(F.col("run") == run)
+    new = (new.withColumn("dateInFormat", F.date_format(sale_date(F.col("Date")), "yyyy-MM-dd"))
+           .where(F.col("dateInFormat").isNotNull()))
+    month = F.substring("dateInFormat", 1, 7).alias("month")
+    months = sorted(r["month"] for r in new.select(month).distinct().collect())
+    sold = new.select(*ROLLUP_KEY, F.lit(1).cast("bigint").alias("lines"), F.col("Quantity").cast("bigint").alias("units"))
+    (_rollup(spark, state_dir, months).unionByName(sold).groupBy(*ROLLUP_KEY)
+     .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+     .select(month, "*").hint("rebalance", "month")
      .write.partitionBy("month").parquet(f"{state_dir}/rollup/{run}"))
-    (spark.createDataFrame([(r["slice"], r["landed"], run, months) for r in counts],
+    (spark.createDataFrame([(day, n, run, months) for day, n in landed.items()],
                            "slice date, landed long, run string, months array<string>")
      .withColumn("processed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{state_dir}/ledger"))
-    return _rollup(spark, state_dir)
+
+
+def _merge(lines: DataFrame, state_dir: str, merges: list[dict[dt.date, int]]) -> None:
+    """Merge landing days, given in order with their lines, one merge after the other.
+    The days were counted before the lines are read: what lands meanwhile is taken up
+    next time."""
+    runs = {uuid.uuid4().hex: landed for landed in merges if landed}
+    if runs:
+        _store_new_keys(lines, state_dir, {run: max(landed) for run, landed in runs.items()},
+                        [day for landed in merges for day in landed])
+    for run, landed in runs.items():
+        _merge_run(lines.sparkSession, state_dir, run, landed)
+
+
+def merge_slices(lines: DataFrame, state_dir: str, slices: list) -> DataFrame:
+    """Process the given landing days in one merge and return the rollup table."""
+    days = _landed(lines).where(F.col("slice").isin(slices)).collect()
+    _merge(lines, state_dir, [{r["slice"]: r["landed"] for r in days}])
+    return _rollup(lines.sparkSession, state_dir)
 
 
 def update_daily_rollup(lines: DataFrame, state_dir: str, slices_per_run: int | None = None) -> DataFrame:
     """Merge every pending landing day, ``slices_per_run`` days per merge
     (all at once by default), and return the rollup table."""
-    spark = lines.sparkSession
-    todo = pending_slices(lines, state_dir)
+    todo = list(_pending(lines, state_dir).items())
     step = slices_per_run or max(len(todo), 1)
-    for i in range(0, len(todo), step):
-        merge_slices(lines, state_dir, todo[i:i + step])
-    return _rollup(spark, state_dir)
+    _merge(lines, state_dir, [dict(todo[i:i + step]) for i in range(0, len(todo), step)])
+    return _rollup(lines.sparkSession, state_dir)
 
 
 def incremental_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
