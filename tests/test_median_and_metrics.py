@@ -4,8 +4,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from tillcast.functions.splits import split_label
 from tillcast.operators.metrics import regression_metrics
 from tillcast.operators.quantiles import group_median
+from tillcast.plans import features
 
 
 def test_metrics_example(spark):
@@ -45,3 +47,30 @@ def test_rows_are_numbered_across_partitions(spark):
         values = sorted((v for g, v in rows if g == group), reverse=True)
         assert [r["v"] for r in sorted((r for r in got if r["g"] == group), key=lambda r: r["at"])] == values
         assert sorted(r["at"] for r in got if r["g"] == group) == list(range(len(values)))
+
+
+def test_naive_forecast_prepares_the_sales_once(spark, scratch_dir, monkeypatch):
+    # Made-up sales; one category has a single line, one is missing.
+    rows = [(i, "S1", [None, "a", "b"][i % 3], i % 7 * (i % 3 + 1), "2023-03-01", "08:00") for i in range(200)]
+    rows += [(200, "S1", "rare", 5, "2023-03-01", "08:00"), (201, "S1", "a", None, "2023-03-01", "08:00")]
+    sales = spark.createDataFrame(rows, "StoreID bigint, SKU string, Category string, Quantity int, Date string, Time string")
+    label = split_label(*features.FOREST_SPLIT, features.POS_KEY).alias("split")
+    split = {r["StoreID"]: r["split"] for r in sales.select("StoreID", label).collect()}
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(sku):
+        read.add(1)
+        return sku
+
+    once = sales.withColumn("SKU", F.udf(counted, "string").asNondeterministic()("SKU"))
+    monkeypatch.setattr(features, "enriched_sales", lambda *_: once)
+    got = {r["split"]: r for r in features.naive_forecast_metrics(spark, scratch_dir).collect()}
+    assert read.value == len(rows)
+
+    usable = [r for r in rows if r[3] is not None]
+    train = [r for r in usable if split[r[0]] == "train"]
+    mean = {c: statistics.fmean(r[3] for r in train if r[2] == c) for c in {r[2] for r in train}}
+    overall = statistics.fmean(r[3] for r in train)
+    for name in ("train", "test"):
+        errors = [abs(r[3] - mean.get(r[2], overall)) for r in usable if split[r[0]] == name]
+        assert got[name]["n"] == len(errors) and got[name]["mae"] == pytest.approx(statistics.fmean(errors))

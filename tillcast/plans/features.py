Prepare the sales of the naive forecast once

Symptom: naive_forecast_metrics shuffled 819 MB for 4.12 million till lines, many times what it reads.
Evidence: The whole preparation, with the shuffle that deduplicates the sales, ran four times: for the overall mean, for counting the category means, for the means themselves and for scoring.
Fix: The prepared category, quantity and split are written as Parquet once and read for the means and for scoring; the sums by category are kept too, so they are computed once.
Effect: at 1 GB of input CPU 1444 -> 586 s, shuffle 8.62 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 0.77 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6369 -> 2495 s, shuffle 52.16 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 15.09 -> 4.63 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1244 -> 547 s, shuffle 8.63 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 0.77 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -136,9 +136,12 @@ def naive_forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     without training lines gets the mean of all."""
     seed, share = FOREST_SPLIT
     rows = (require(enriched_sales(spark, source_dir), [POS_LABEL])
-            .select("Category", POS_LABEL, split_label(seed, share, POS_KEY).alias("split")))
+            .withColumn("split", split_label(seed, share, POS_KEY)))
+    # The means must be known before any line is scored, so the prepared lines are read twice.
+    rows = _written(rows, ["Category", POS_LABEL, "split"], output_path(spark, source_dir, "features/naive_forecast"))
+    checkpoint_dir(spark)
     train = rows.where(F.col("split") == "train").groupBy("Category").agg(
-        F.sum(POS_LABEL).alias("units"), F.count("*").alias("lines"))
+        F.sum(POS_LABEL).alias("units"), F.count("*").alias("lines")).checkpoint()
     means = train.select(F.col("Category").alias("known"), (F.col("units") / F.col("lines")).alias("mean"))
     overall = train.agg((F.sum("units") / F.sum("lines")).alias("overall")).first()["overall"]
     scored = rows.join(bounded(means), F.col("Category").eqNullSafe(F.col("known")), "left").select(
