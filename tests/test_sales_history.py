@@ -2,7 +2,7 @@
 made up for the tests, and laws on the given ones."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +61,27 @@ def test_sales_history_moves_each_sale_twice(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
 
 
+def test_old_sales_only_tell_the_last_one(spark):
+    # Sales of a hundred days, all known long before the first request, and one of an old day that lands late.
+    days = [date(2022, 1, 1) + timedelta(i) for i in range(100)]
+    rows = [(1, "A", "x", 1, str(d), "08:00", datetime(2022, 6, 1)) for d in days]
+    rows += [(1, "A", "x", 1, "2022-05-01", "08:00", datetime(2023, 3, 5)),
+             (1, "A", "x", 2, "2023-02-01", "08:00", datetime(2023, 2, 1, 9)),    # recent on the first day only
+             (1, "A", "x", 4, "2023-03-09", "08:00", datetime(2023, 3, 9, 9)),    # on the day of the last request
+             (1, "A", "x", 8, "2023-03-08", "08:00", datetime(2023, 3, 10))]      # lands after it
+    lines = spark.createDataFrame(rows, POS)
+    schema = "RequestID bigint, StoreID bigint, SKU string, RequestedAt timestamp_ntz"
+    requests = spark.createDataFrame([(1, 1, "A", datetime(2023, 3, 1)), (2, 1, "A", datetime(2023, 3, 9, 23)), (3, 2, "A", datetime(2023, 3, 1, 1)),
+                                      (4, 1, "A", None)], schema)
+    assert history.sales_and_requests(requests, lines).where("asked IS NULL").count() == 4
+    got = {r[0]: tuple(r)[1:] for r in history.history_of(requests, lines).collect()}
+    assert got == {1: (2, 2, date(2023, 2, 1)), 2: (0, 0, date(2023, 2, 1)), 3: (0, 2, None), 4: (0, 0, None)}
+    early = spark.createDataFrame([(1, 1, "A", datetime(2022, 6, 2)), (2, 1, "A", datetime(2022, 5, 31))], schema)
+    assert {r[0]: r[3] for r in history.history_of(early, lines).collect()} == {1: days[-1], 2: None}
+    assert history.history_of(requests.limit(0), lines).count() == 0
+    assert [tuple(r) for r in history.history_of(requests.where("RequestID = 4"), lines).collect()] == [(4, 0, 0, None)]
+
+
 def test_requests_with_one_id_keep_their_own_times(spark):
     lines = spark.createDataFrame([(1, "A", "x", 3, "2023-03-01", "08:00", datetime(2023, 3, 1, 9))], POS)
     requests = spark.createDataFrame(

Keep long-settled sales out of the history's shuffles

Symptom: request_sales_history shuffled 393 MB for 4.6 million till lines and 200,000 requests, several times what it reads.
Evidence: Every sale was shuffled by product and store and then twice by product and day, as it enters and leaves the last 28 days. Most sales are older than that when the first request comes, so they can only tell a store's last sale.
Fix: The dates of the first and last request are read first. Sales that no request can see are filtered before the first shuffle; settled ones travel once, without quantity and time, and shrink to one row per product and store. Changes of zero units go no further than the store's totals.
Effect: at 1 GB of input CPU 982 -> 500 s, shuffle 4.15 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.74 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 1107 -> 1174 MB; at 6 GB of input CPU 4047 -> 1798 s, shuffle 26.02 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.45 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 1208 -> 1275 MB; with hot keys, at 1 GB of input CPU 737 -> 508 s, shuffle 3.84 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 1208 -> 940 MB.

@@ -7,7 +7,8 @@ Each sale enters the total at one moment and leaves it 28 days after its date. A
 request's total is then the sum of all changes up to its own time. Sales and requests
 are dealt together by product and store, which gives the store's totals, and then by
 product and day. Only requests and the totals of whole days go on from there, so no task
-gets all sales of a popular product.
+gets all sales of a popular product. Most of a long history is older than 28 days before
+the first request: it can only tell a store's last sale, so it stays with its store.
 """
 
 from __future__ import annotations
@@ -26,13 +27,24 @@ DAYS = 28
 def sales_and_requests(requests: DataFrame, lines: DataFrame, days: int = DAYS) -> DataFrame:
     """How the units of the last ``days`` days change over time, and when requests come:
     StoreID, SKU, ``at`` and either ``units`` with the ``sold`` date, if a sale becomes
-    known, or the id that ``asked``."""
-    sales = require(lines.select(*SALE, "LoadedAt"), SALE).where(sale_date(F.col("Date")).isNotNull())
+    known, or the id that ``asked``. Sales that no request can see are left out, and of
+    those that were old news before the first request, each store's last one stands for all."""
+    first, last = requests.agg(F.min(F.to_date("RequestedAt")), F.max(F.to_date("RequestedAt"))).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    opens, closes = first.cast("timestamp_ntz"), F.date_add(last, 1).cast("timestamp_ntz")
+    sales = (require(lines.select(*SALE, "LoadedAt"), SALE).withColumn("sold", sale_date(F.col("Date")))
+             .where((F.col("sold") < last) & (F.col("LoadedAt") < closes)))
+    # Too old to be recent for any request, and known to all of them.
+    settled = (F.date_add("sold", days) < first) & (F.col("LoadedAt") < opens)
+    sales = sales.select("StoreID", "SKU", *[F.when(~settled, F.col(c)).alias(c) for c in ("Quantity", "sold", "Time")],
+                         F.when(settled, F.col("sold")).alias("settled"),
+                         F.when(settled, opens).otherwise(F.col("LoadedAt")).alias("LoadedAt"))
     asked = requests.select("StoreID", "SKU", F.col("RequestedAt").alias("LoadedAt"), F.struct("RequestID", "RequestedAt").alias("asked"))
     # Rows of one product in one store stay together from here to the store's totals.
     known = (sales.unionByName(asked, allowMissingColumns=True).repartition("SKU", "StoreID")
-             .groupBy(*SALE, "asked").agg(F.min("LoadedAt").alias("known"), F.count("*").alias("copies"))
-             .withColumn("sold", sale_date(F.col("Date"))).where("asked IS NOT NULL OR known IS NOT NULL"))
+             .groupBy("StoreID", "SKU", "Quantity", "sold", "Time", "asked")
+             .agg(F.min("LoadedAt").alias("known"), F.max("settled").alias("settled"), F.count("*").alias("copies"))
+             .withColumn("sold", F.coalesce("sold", "settled")))
     start = F.greatest("known", F.date_add("sold", 1).cast("timestamp_ntz"))
     end = F.date_add("sold", days + 1).cast("timestamp_ntz")
     # A sale that lands too late never counts as recent, but is still the store's last sale.
@@ -45,7 +57,8 @@ def sales_and_requests(requests: DataFrame, lines: DataFrame, days: int = DAYS)
     moments = F.when(F.col("asked").isNull(), F.array(moment(start, units, F.col("sold"), nobody),
                                                       moment(end, -units, F.lit(None), nobody))).otherwise(
         F.array_repeat(moment(F.col("known"), F.lit(None), F.lit(None), F.col("asked")), F.col("copies").cast("int")))
-    return known.select("StoreID", "SKU", F.explode(moments).alias("m")).select("StoreID", "SKU", "m.*")
+    return (known.select("StoreID", "SKU", F.explode(moments).alias("m")).select("StoreID", "SKU", "m.*")
+            .where((F.col("at") < closes) & ((F.col("units") != 0) | F.col("sold").isNotNull()) | F.col("asked").isNotNull()))
 
 
 def history_of(requests: DataFrame, lines: DataFrame) -> DataFrame:
@@ -59,7 +72,8 @@ def history_of(requests: DataFrame, lines: DataFrame) -> DataFrame:
         "asked.RequestID", F.coalesce(F.sum("units").over(store), F.lit(0)).alias("store_units"),
         F.max("sold").over(store).alias("last_sale")))
     rows = sales_and_requests(requests, lines).select(
-        "SKU", "at", F.unix_date(F.col("at").cast("date")).alias("day"), "units", found.alias("found"))
+        "SKU", "at", F.unix_date(F.col("at").cast("date")).alias("day"), "units", found.alias("found")).where(
+        "found IS NOT NULL OR units <> 0")
     next_at = F.lead("at").over(Window.partitionBy("SKU", "day").orderBy("at"))
     by_day = (rows.repartition("SKU", "day")
               .select("SKU", "day", "found", F.sum("units").over(up_to_now("SKU", "day")).alias("today"), next_at.isNull().alias("ends"))
